@@ -1,13 +1,16 @@
 """Monthly metric arrays: one row per (month, key) holding daily values.
 
-Two ways to write a day's values into a month row:
+Two ways to write days' values into a month row:
 
 * ``align="day"``: element d is day d of the month; the arrays reach from
   day 1 through the last loaded day, with 0 on days without a value.  Writing a
   day again overwrites its slot, so loads are idempotent and order-free.
-* ``align="append"``: the day's values are appended, so silent days leave no
-  element.  A day that is not newer than the row's last update is skipped,
-  which keeps reruns from appending twice.
+* ``align="append"``: each day's values are appended in day order, so silent
+  days leave no element.  Days not newer than the row's last update are
+  skipped, which keeps reruns from appending twice.
+
+``updated_at`` of a changed row is the end (next midnight, UTC) of the latest
+day written into it.
 """
 
 from __future__ import annotations
@@ -17,52 +20,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.dates import month_start
+from dimweave.functions.dates import end_of_day, month_start
 
 
-def _slot_write(old: Column, slot: Column, value: Column) -> Column:
-    length = F.greatest(F.coalesce(F.size(old), F.lit(0)), slot)
+def _slot_write(old: Column, days: Column, field: str) -> Column:
+    """``old`` with each (day, value) entry of ``days`` written at slot ``day``."""
+    by_day = F.map_from_entries(F.transform(days, lambda e: F.struct(e["slot"], e[field])))
+    old_len = F.coalesce(F.size(old), F.lit(0))
+    length = F.greatest(old_len, F.array_max(F.transform(days, lambda e: e["slot"])))
     return F.transform(F.sequence(F.lit(1), length),
-                       lambda i: F.when(i == slot, value)
-                       .when(i <= F.coalesce(F.size(old), F.lit(0)), F.element_at(old, i))
-                       .otherwise(F.lit(0)))
+                       lambda i: F.coalesce(F.element_at(by_day, i),
+                                            F.when(i <= old_len, F.element_at(old, i)),
+                                            F.lit(0)))
 
 
-def _append(old: Column, value: Column) -> Column:
-    return F.concat(F.coalesce(old, F.array().cast("array<int>")), F.array(value))
+def _append(old: Column, days: Column, field: str) -> Column:
+    return F.concat(F.coalesce(old, F.array().cast("array<int>")), F.transform(days, lambda e: e[field]))
 
 
-def merge_day(state: DataFrame, day_values: DataFrame, keys: Sequence[str], arrays: dict[str, str],
-              loaded_at: Column, align: str = "day", date_col: str = "event_date") -> DataFrame:
-    """Write one or more days of values into the monthly rows.
+def merge_days(state: DataFrame, day_values: DataFrame, keys: Sequence[str], arrays: dict[str, str],
+               align: str = "day", date_col: str = "event_date") -> DataFrame:
+    """Write days of values into the monthly rows.
 
     ``day_values`` has the keys, ``date_col`` and one column per entry of
-    ``arrays`` (array column name -> value column name); it must hold one row
-    per key and day, and days of one month only per key.  Only rows of months
-    present in ``day_values`` are returned, complete, ready to replace those
-    months.
+    ``arrays`` (array column name -> value column name), one row per key and
+    day.  Only rows of months present in ``day_values`` are returned, complete,
+    ready to replace those months.
     """
     if align not in ("day", "append"):
         raise ValueError(f"align must be 'day' or 'append', not {align!r}")
-    new = (day_values.withColumn("month_start", month_start(F.col(date_col)))
-           .withColumn("_slot", F.dayofmonth(F.col(date_col)))
-           .select("month_start", *keys, date_col, "_slot",
-                   *[F.col(v).cast("int").alias(f"_v_{a}") for a, v in arrays.items()],
-                   F.lit(True).alias("_in_batch")))
+    entry = F.struct(F.dayofmonth(F.col(date_col)).alias("slot"), end_of_day(F.col(date_col)).alias("loaded"),
+                     *[F.col(v).cast("int").alias(a) for a, v in arrays.items()])
+    new = (day_values.groupBy(month_start(F.col(date_col)).alias("month_start"), *keys)
+           .agg(F.array_sort(F.collect_list(entry)).alias("_days"))
+           .withColumn("_in_batch", F.lit(True)))
     months = new.select("month_start").distinct()
     stored = state.join(months, "month_start", "left_semi")
     j = stored.join(new, ["month_start", *keys], "full")
-    in_batch = F.col("_in_batch").isNotNull()
     if align == "day":
-        apply = in_batch
-        values = {a: _slot_write(F.col(a), F.col("_slot"), F.col(f"_v_{a}")) for a in arrays}
+        days = F.col("_days")
     else:
-        apply = in_batch & (F.col("updated_at").isNull() | (F.col("updated_at") < loaded_at))
-        values = {a: _append(F.col(a), F.col(f"_v_{a}")) for a in arrays}
+        days = F.filter("_days", lambda e: F.col("updated_at").isNull() | (e["loaded"] > F.col("updated_at")))
+    apply = F.col("_in_batch").isNotNull() & (F.size(days) > 0)
+    write = _slot_write if align == "day" else _append
     return j.select(
         "month_start", *keys,
-        *[F.when(apply, values[a]).otherwise(F.col(a)).alias(a) for a in arrays],
-        F.when(apply, loaded_at).otherwise(F.col("updated_at")).alias("updated_at"),
+        *[F.when(apply, write(F.col(a), days, a)).otherwise(F.col(a)).alias(a) for a in arrays],
+        F.when(apply, F.greatest(F.col("updated_at"), F.array_max(F.transform(days, lambda e: e["loaded"]))))
+        .otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dimweave.functions.dates import (datelist_int, day_range_prefilter, end_of_day, event_date,
                                       event_timestamp, month_start)
 from dimweave.operators.datelists import activity_flags, cumulate_dates
-from dimweave.operators.monthly import merge_day, monthly_totals
+from dimweave.operators.monthly import merge_days, monthly_totals
 from dimweave.operators.ordered import running_max_before
 from dimweave.operators.tables import count_checks
 from dimweave.session import default_target, use_utc
@@ -36,6 +36,7 @@ SPLIT_DATE = "2023-01-16"
 FLAGS_DATE = "2023-02-28"
 LATE_AFTER = "1 hour"
 SKETCH_LG_K = 14
+MONTHLY_ARRAYS = {"hit_array": "hits", "unique_visitors_array": "unique_visitors"}
 
 USER_DEVICE_KEYS = ["user_id", "device_id"]
 HOST_KEYS = ["host"]
@@ -333,10 +334,9 @@ def _monthly_load(spark, data_dir, job, align, start, end, target):
     if not days:
         return table.read()
     staged = _staged(spark, table, host_daily_metrics(events, days[0].isoformat(), end))
-    arrays = {"hit_array": "hits", "unique_visitors_array": "unique_visitors"}
     for day in days:
         values = staged.where(F.col("event_date") == F.lit(day))
-        changed = merge_day(table.read(), values, HOST_KEYS, arrays, end_of_day(F.lit(day)), align)
+        changed = merge_days(table.read(), values, HOST_KEYS, MONTHLY_ARRAYS, align)
         table.commit_partitions(changed, day.isoformat(), "month_start")
     return table.read().select("month_start", "host", "hit_array", "unique_visitors_array", "updated_at")
 

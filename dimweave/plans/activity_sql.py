@@ -132,3 +132,12 @@ SELECT * FROM (VALUES
   ('host_activity_reduced', 'length_mismatch', 0), ('host_activity_reduced', 'too_long', 0),
   ('host_activity_reduced', 'not_month_start', 0)
 ) AS t(table_name, check_name, rows)"""
+
+# One load of every event (the streaming jobs' final tables).
+USER_DEVICES_CUMULATED_ALL = _split_lists(*_UD, "device_activity_datelist", "9999-12-31")
+HOSTS_CUMULATED_ALL = _split_lists(*_H, "host_activity_datelist", "9999-12-31")
+
+HOST_DAILY_METRICS_ALL = f"""
+WITH {_DATED}
+SELECT host, d AS event_date, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors
+FROM dated WHERE host IS NOT NULL GROUP BY host, d"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.dates import hit_timestamp
 from dimweave.functions.metrics import rounded_mean
+from dimweave.operators.ordered import running_max_before
 from dimweave.operators.sessions import sessionize
 from dimweave.session import default_target, use_utc
 from dimweave.sources.tables import read_input
@@ -24,6 +25,8 @@ MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
 HIT_COLUMNS = ["kafka_partition", "kafka_offset", "ip", "event_time", "referrer", "host", "url", "geodata",
                "event_timestamp"]
 SESSION_GAP_SECONDS = 300
+WATERMARK_DELAY_SECONDS = 15
+ARRIVAL_CHUNK_SECONDS = 1
 DOMAIN_PATTERN = "%.brightlane.test"
 COMPARED_HOSTS = ("alma.brightlane.test", "alma.test", "kofi.brightlane.test")
 
@@ -31,10 +34,14 @@ COMPARED_HOSTS = ("alma.brightlane.test", "alma.test", "kofi.brightlane.test")
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each distinct message with its decoded fields, timestamp and reject reason
     (NULL when accepted)."""
-    unique = messages.dropDuplicates(MESSAGE_KEYS)
+    return decode(messages.dropDuplicates(MESSAGE_KEYS))
+
+
+def decode(unique: DataFrame) -> DataFrame:
+    """Decode messages that are already free of redelivered copies."""
     is_object = F.json_object_keys(F.col("value")).isNotNull()
     record = F.from_json(F.col("value"), HIT_RECORD)
-    decoded = unique.select(*MESSAGE_KEYS, "value", is_object.alias("_is_object"), record.alias("r"))
+    decoded = unique.select(*MESSAGE_KEYS, "kafka_ts", "value", is_object.alias("_is_object"), record.alias("r"))
     with_ts = decoded.select("*", F.when(F.col("_is_object"), hit_timestamp(F.col("r.event_time")))
                              .alias("event_timestamp"))
     return with_ts.withColumn(
@@ -83,6 +90,31 @@ def host_session_stats(sessions: DataFrame, hosts=COMPARED_HOSTS) -> DataFrame:
     return stats.orderBy(F.col("avg_events_per_session").desc(), F.col("host").asc())
 
 
+def late_hits(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+              delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Hits, per host and hour of their event time, that a streaming
+    sessionizer discards as too late.
+
+    Messages are taken in arrival order (arrival time, partition, offset).  The
+    watermark a hit meets is the latest hit time among the messages that
+    arrived before it, minus ``delay_seconds``; a hit is discarded when its
+    session, ``gap_seconds`` long, would already have ended before that
+    watermark.  This is the per-message watermark of an event-at-a-time
+    engine; a micro-batch engine moves its watermark less often and so may
+    discard fewer.
+    """
+    hits = decoded.where(F.col("reason").isNull()).select(F.col("r.host").alias("host"), "kafka_ts",
+                                                          *MESSAGE_KEYS, "event_timestamp")
+    arrival_chunk = [F.floor(F.unix_seconds("kafka_ts") / F.lit(ARRIVAL_CHUNK_SECONDS))]
+    seen = running_max_before(hits, "event_timestamp", "_latest_before",
+                              order=["kafka_ts", *MESSAGE_KEYS], chunk=arrival_chunk)
+    watermark = F.col("_latest_before") - F.make_interval(secs=F.lit(delay_seconds))
+    too_late = F.col("event_timestamp") + F.make_interval(mins=F.lit(gap_seconds // 60)) < watermark
+    late = seen.where(F.coalesce(too_late, F.lit(False)))
+    return (late.groupBy("host", F.date_trunc("hour", "event_timestamp").alias("event_hour"))
+            .agg(F.count("*").alias("late_hits")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
@@ -122,3 +154,8 @@ def avg_events_per_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_session_stats(sessionize_hits_batch_job(spark, data_dir))
+
+
+def late_hits_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits a streaming sessionizer would discard as late, per host and hour."""
+    return late_hits(_decoded(spark, data_dir))

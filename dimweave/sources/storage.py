@@ -65,13 +65,16 @@ class VersionedTable:
         latest = self.latest()
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest["folder"])
+        stored = self.spark.read.schema(self.schema).parquet(latest["folder"])
+        # Partition columns come back last; restore the declared order.
+        return stored.select(*self.spark.createDataFrame([], self.schema).columns)
 
     def _log(self, step: str, folder: str) -> None:
         latest = self.latest()
         seq = (latest["seq"] + 1) if latest else 0
-        row = self.spark.createDataFrame([(seq, str(step), folder)], PROGRESS_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self.progress_dir)
+        row = self.spark.range(1).select(F.lit(seq).cast("long").alias("seq"), F.lit(str(step)).alias("step"),
+                                         F.lit(folder).alias("folder"))
+        row.write.mode("append").json(self.progress_dir)
         self._latest = {"seq": seq, "step": str(step), "folder": folder}
 
     def commit(self, df: DataFrame, step: str, partition_by: str | None = None) -> DataFrame:
@@ -106,10 +109,12 @@ class VersionedTable:
             full.write.mode("overwrite").partitionBy(partition_by).parquet(folder)
         else:
             # The new rows were computed from the partitions about to be replaced:
-            # materialise them in the checkpoint folder before the overwrite.
-            frozen = changed.checkpoint(eager=True)
-            (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition_by).parquet(folder))
+            # write them to a staging folder of this run before the overwrite.
+            staging = f"{self.root}/{self.run}-staging-{self._next_slot}"
+            self._next_slot ^= 1
+            changed.write.mode("overwrite").parquet(staging)
+            (self.spark.read.schema(changed.schema).parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(folder))
         self._log(step, folder)
         return self.read()
 

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dimweave.functions.dates import end_of_day
 from dimweave.operators.datelists import cumulate_dates
-from dimweave.operators.monthly import merge_day
+from dimweave.operators.monthly import merge_days
 from dimweave.operators.ordered import running_max_before
 from dimweave.plans import activity as A
 from dimweave.plans import activity_sql as Q
@@ -149,20 +148,21 @@ def test_day_and_append_modes(spark):
     d1, d3 = dt.date(2023, 1, 1), dt.date(2023, 1, 3)
     results = {}
     for align in ("day", "append"):
-        s = merge_day(empty, _day(spark, "h", d1, 5, 1), ["host"], arrays, end_of_day(F.lit(d1)), align)
-        s = merge_day(s, _day(spark, "h", d3, 7, 2), ["host"], arrays, end_of_day(F.lit(d3)), align)
-        again = merge_day(s, _day(spark, "h", d3, 7, 2), ["host"], arrays, end_of_day(F.lit(d3)), align)
-        results[align] = (s.first()["hit_array"], again.first()["hit_array"])
-    assert results["day"] == ([5, 0, 7], [5, 0, 7])
-    assert results["append"] == ([5, 7], [5, 7])
+        s = merge_days(empty, _day(spark, "h", d1, 5, 1), ["host"], arrays, align)
+        s = merge_days(s, _day(spark, "h", d3, 7, 2), ["host"], arrays, align)
+        again = merge_days(s, _day(spark, "h", d3, 7, 2), ["host"], arrays, align)
+        both = merge_days(empty, _day(spark, "h", d1, 5, 1).unionByName(_day(spark, "h", d3, 7, 2)), ["host"],
+                          arrays, align)
+        results[align] = (s.first()["hit_array"], again.first()["hit_array"], both.first()["hit_array"])
+        assert s.first()["updated_at"] == dt.datetime(2023, 1, 4)
+    assert results["day"] == ([5, 0, 7], [5, 0, 7], [5, 0, 7])
+    assert results["append"] == ([5, 7], [5, 7], [5, 7])
 
 
 def test_month_boundary_gives_two_rows(spark):
     arrays = {"hit_array": "hits", "unique_visitors_array": "unique_visitors"}
     empty = spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
-    s = merge_day(empty, _day(spark, "h", dt.date(2023, 1, 31), 1, 1), ["host"], arrays,
-                  F.lit(dt.datetime(2023, 2, 1)))
-    s2 = merge_day(s, _day(spark, "h", dt.date(2023, 2, 1), 2, 1), ["host"], arrays,
-                   F.lit(dt.datetime(2023, 2, 2)))
+    s = merge_days(empty, _day(spark, "h", dt.date(2023, 1, 31), 1, 1), ["host"], arrays)
+    s2 = merge_days(s, _day(spark, "h", dt.date(2023, 2, 1), 2, 1), ["host"], arrays)
     assert s2.count() == 1 and s2.first()["hit_array"] == [2]
     assert s.unionByName(s2).count() == 2
