@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     ingest = sub.add_parser("ingest-matches", help="load the match tables into bucketed warehouse tables")
     for name in INPUT_FLAGS:
-        ingest.add_argument(f"--{name.replace('_', '-')}", required=True, help=f"path of the {name} input")
+        ingest.add_argument(f"--{name.replace('_', '-')}", required=name != "maps", help=f"path of the {name} input")
     ingest.add_argument("--database", required=True)
     reports = sub.add_parser("match-reports", help="write the match rankings and layout experiment")
     reports.add_argument("--database", required=True)

@@ -198,12 +198,15 @@ def ingest_match_tables(spark: SparkSession, paths: dict[str, str], database: st
     """Write the three facts bucketed and sorted by match_id, and the two lookups
     as plain tables; report ``(table_name, rows, buckets)``.
 
-    ``paths`` maps each input name to a Parquet or CSV path; inputs are read
-    with their declared schemas.  Rerunning overwrites the tables.
+    ``paths`` maps each input name to a Parquet or CSV path (maps may be
+    missing); inputs are read with their declared schemas.  Rerunning
+    overwrites the tables.
     """
     ensure_database(spark, database)
     reports = []
     for name, table in {**FACTS, **LOOKUPS}.items():
+        if paths.get(name) is None and name == "maps":
+            continue  # maps are optional: map names then stay NULL
         df = read_declared(spark, paths[name], name)
         full = f"`{database}`.`{table}`"
         if name in FACTS:

@@ -91,6 +91,10 @@ def default_target(spark: SparkSession, job: str, *inputs: object) -> str:
     Runs over different input folders or parameters never share state, while a
     rerun with the same ones finds its earlier progress and resumes.
     """
-    digest = hashlib.sha1(repr([os.path.abspath(str(i)) if isinstance(i, str) and os.sep in i else i
-                                for i in inputs]).encode()).hexdigest()[:12]
+    def canonical(value: object) -> object:
+        if isinstance(value, str) and os.sep in value and "://" not in value:
+            return os.path.abspath(value)
+        return value
+
+    digest = hashlib.sha1(repr([canonical(i) for i in inputs]).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/dimweave/{job}/{digest}"
