@@ -18,16 +18,19 @@ EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:
 HIT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 
 
-def _utc_parse(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as UTC, whatever the session zone."""
-    return F.try_to_timestamp(F.concat(text, F.lit("+0000")),
-                              F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]Z"))
+def _utc_instant(text: Column) -> Column:
+    """Instant of validated ISO text, read as UTC whatever the session zone.
+
+    The layout was checked by a regular expression already, so a plain cast
+    (with an explicit ``Z`` zone) reads it; impossible calendar values give NULL.
+    """
+    zoned = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")
 
 
 def event_timestamp(text: Column) -> Column:
     """Instant of a web event time, NULL when the text is not a valid time."""
-    normalised = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(EVENT_TIME_PATTERN), _utc_parse(normalised))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), _utc_instant(text))
 
 
 def event_date(text: Column) -> Column:
@@ -41,8 +44,7 @@ def event_date(text: Column) -> Column:
 
 def hit_timestamp(text: Column) -> Column:
     """Instant of a topic hit time ``yyyy-MM-ddTHH:mm:ss.SSSZ``, else NULL."""
-    normalised = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(HIT_TIME_PATTERN), _utc_parse(normalised))
+    return F.when(text.rlike(HIT_TIME_PATTERN), _utc_instant(text))
 
 
 def day_range_prefilter(text: Column, start: str, end: str) -> Column:

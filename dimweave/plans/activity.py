@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.functions.dates import (datelist_int, day_range_prefilter, end_of_day, event_date,
-                                      event_timestamp, month_start)
+from dimweave.functions.dates import (datelist_int, day_range_prefilter, end_of_day, event_timestamp,
+                                      month_start)
 from dimweave.operators.datelists import activity_flags, cumulate_dates
 from dimweave.operators.monthly import merge_days, monthly_totals
 from dimweave.operators.ordered import running_max_before
@@ -43,26 +43,30 @@ HOST_KEYS = ["host"]
 RAW_COLUMNS = ["user_id", "device_id", "referrer", "host", "url", "event_time"]
 
 
+def _text_date() -> Column:
+    return F.to_date(F.substring("event_time", 1, 10))
+
+
 def typed_events(raw: DataFrame) -> DataFrame:
     """Raw web events plus ``event_ts`` (instant) and ``event_date`` (UTC date)."""
     with_ts = raw.withColumn("event_ts", event_timestamp(F.col("event_time")))
-    return with_ts.withColumn(
-        "event_date", F.when(F.col("event_ts").isNotNull(), F.to_date(F.substring("event_time", 1, 10))))
+    return with_ts.withColumn("event_date", F.when(F.col("event_ts").isNotNull(), _text_date()))
 
 
 def dated_between(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Typed events dated in [start, end) (open bounds when None).
 
-    The text range test goes first so Parquet can skip row groups; the exact
-    date test keeps the result precise.
+    The text range test goes first so Parquet can skip row groups.  Validity is
+    tested once; the date of a valid time is its first ten characters, so the
+    range test reads them directly instead of repeating the parse.
     """
-    typed = typed_events(events.where(day_range_prefilter(F.col("event_time"), start or "0000", end or "9999")))
-    cond = F.col("event_date").isNotNull()
+    text = F.col("event_time")
+    cond = day_range_prefilter(text, start or "0000", end or "9999") & event_timestamp(text).isNotNull()
     if start:
-        cond = cond & (F.col("event_date") >= F.lit(start).cast("date"))
+        cond = cond & (_text_date() >= F.lit(start).cast("date"))
     if end:
-        cond = cond & (F.col("event_date") < F.lit(end).cast("date"))
-    return typed.where(cond)
+        cond = cond & (_text_date() < F.lit(end).cast("date"))
+    return events.where(cond).withColumn("event_ts", event_timestamp(text)).withColumn("event_date", _text_date())
 
 
 def host_daily_metrics(events: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

@@ -166,16 +166,22 @@ def write_one_file(spark: SparkSession, df: DataFrame, order: list[Column], path
 
 
 def sort_layout_sizes(spark: SparkSession, rows: DataFrame, folder: str, keys=LAYOUT_KEYS,
-                      partitions: int = BUCKETS) -> DataFrame:
-    """Write ``rows`` once per candidate key, hash-partitioned and sorted by it,
-    and report the bytes of each copy's data files."""
+                      partitions: int = BUCKETS, tiebreak=("match_id", "player_gamertag")) -> DataFrame:
+    """Write ``rows`` once per candidate key into ``partitions`` files ordered by
+    it, each sorted by it, and report the bytes of each copy's data files.
+
+    Partitions are key ranges with a tie-break, so a key value holding a large
+    share of rows is spread over several partitions instead of one task.
+    """
     missing = [k for k in keys if k not in rows.columns]
     if missing:
         raise ValueError(f"candidate sort keys {missing} are not columns of the input")
     sizes = None
     for key in keys:
         path = f"{folder}/sorted_by_{key}"
-        rows.repartition(partitions, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+        order = [key, *[c for c in tiebreak if c != key and c in rows.columns]]
+        (rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+         .write.mode("overwrite").parquet(path))
         one = data_file_bytes(spark, path).select(F.lit(key).alias("sort_key"), "bytes")
         sizes = one if sizes is None else sizes.unionByName(one)
     return sizes
