@@ -64,3 +64,25 @@ def activity_flags(table: DataFrame, keys: Sequence[str], list_col: str, as_of:
                     days_within(7).cast("int").alias("days_active_7"),
                     days_within(28).cast("int").alias("days_active_28"),
                     F.array_max(upto).alias("last_active_date")))
+
+
+def active_counts(table: DataFrame, keys: Sequence[str], list_col: str, start: str, end: str,
+                  windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """Per day D in [start, end): how many keys were active on D and within the
+    last n days for each n of ``windows`` (``active_<n>d`` columns).
+
+    Each stored date covers the days it counts for (d .. d + n - 1); a key is
+    counted once per day however many of its dates fall in the window.  Work
+    grows with keys x active days x the longest window, never with pairs of keys.
+    """
+    first, last = F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)
+    longest = max(windows)
+    dated = table.select(*keys, F.explode(list_col).alias("_d")) \
+        .where((F.col("_d") <= last) & (F.col("_d") > F.date_sub(first, longest)))
+    covered = dated.select(*keys, "_d", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_lag")) \
+        .select(*keys, F.date_add("_d", F.col("_lag")).alias("day"), "_lag") \
+        .where((F.col("day") >= first) & (F.col("day") <= last))
+    # Per key and day, the most recent activity (smallest lag) decides every window.
+    nearest = covered.groupBy(*keys, "day").agg(F.min("_lag").alias("_lag"))
+    return nearest.groupBy("day").agg(
+        *[F.count_if(F.col("_lag") < n).alias(f"active_{n}d") for n in windows])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.dates import (datelist_int, day_range_prefilter, end_of_day, event_timestamp,
                                       month_start)
-from dimweave.operators.datelists import activity_flags, cumulate_dates
+from dimweave.operators.datelists import active_counts, activity_flags, cumulate_dates
 from dimweave.operators.monthly import merge_days, monthly_totals
 from dimweave.operators.ordered import running_max_before
 from dimweave.operators.tables import count_checks
@@ -301,6 +301,16 @@ def device_activity_flags_job(spark: SparkSession, data_dir: str, as_of: str = F
     return activity_flags(table, USER_DEVICE_KEYS, "device_activity_datelist", as_of)
 
 
+def device_activity_rollup_job(spark: SparkSession, data_dir: str, start: str = RANGE_START,
+                               end: str = RANGE_END) -> DataFrame:
+    """Daily, 7-day and 28-day active user-device counts per day in [start, end),
+    read from the cumulative date lists rather than from the raw events."""
+    table = user_devices_cumulated_load_job(spark, data_dir)
+    counts = active_counts(table, USER_DEVICE_KEYS, "device_activity_datelist", start, end)
+    return counts.select(F.col("day").alias("activity_date"), F.col("active_1d").alias("daily_active"),
+                         F.col("active_7d").alias("weekly_active"), F.col("active_28d").alias("monthly_active"))
+
+
 def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start, end, target):
     events = _events(spark, data_dir)
     table = VersionedTable(spark, target or default_target(spark, job, data_dir, start, end), schema)

@@ -141,3 +141,14 @@ HOST_DAILY_METRICS_ALL = f"""
 WITH {_DATED}
 SELECT host, d AS event_date, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors
 FROM dated WHERE host IS NOT NULL GROUP BY host, d"""
+
+DEVICE_ACTIVITY_ROLLUP = f"""
+WITH t AS ({USER_DEVICES_CUMULATED_LOAD}),
+e AS (SELECT user_id, device_id, unnest(device_activity_datelist) AS d FROM t),
+days AS (SELECT CAST(unnest(range(DATE '2023-01-01', DATE '2023-03-01', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day AS activity_date,
+       count(DISTINCT (user_id, device_id)) FILTER (WHERE d = day) AS daily_active,
+       count(DISTINCT (user_id, device_id)) FILTER (WHERE d > day - 7 AND d <= day) AS weekly_active,
+       count(DISTINCT (user_id, device_id)) FILTER (WHERE d > day - 28 AND d <= day) AS monthly_active
+FROM days JOIN e ON e.d <= days.day AND e.d > days.day - 28
+GROUP BY day"""

@@ -166,3 +166,7 @@ def test_month_boundary_gives_two_rows(spark):
     s2 = merge_days(s, _day(spark, "h", dt.date(2023, 2, 1), 2, 1), ["host"], arrays)
     assert s2.count() == 1 and s2.first()["hit_array"] == [2]
     assert s.unionByName(s2).count() == 2
+
+
+def test_device_activity_rollup(spark, sf001):
+    assert_same_rows(A.device_activity_rollup_job(spark, sf001), sf001, Q.DEVICE_ACTIVITY_ROLLUP)
