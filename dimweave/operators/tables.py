@@ -73,7 +73,7 @@ def update_where(state: DataFrame, match: Column, assignments: Mapping[str, Colu
 
 
 def delete_matching(state: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``state`` whose keys do not occur in ``doomed``."""
+    """Rows of ``state`` whose keys do not occur in ``doomed`` (an anti join)."""
     return state.join(doomed.select(*keys), list(keys), "left_anti")
 
 

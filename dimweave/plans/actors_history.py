@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dimweave.operators.tables import count_checks, surrogate_key
+from dimweave.operators.tables import count_checks, surrogate_key, update_where
 from dimweave.plans.actors import (DEFAULT_YEAR, _films, actors_snapshot, first_film_year,
                                    last_film_year, yearly_actor_states)
 from dimweave.session import default_target
@@ -90,11 +90,9 @@ def close_changed(history: DataFrame, snapshot: DataFrame, effective: dt.date) -
     """Close (end E - 1 day, not current) the current versions that changed."""
     cur = _current(history).join(_snapshot_side(snapshot), "actor_id", "left")
     hit = F.col("_in_s").isNotNull() & _changed()
-    closed = cur.select(
-        *[F.when(hit, F.lit(effective - dt.timedelta(days=1))).otherwise(F.col(c)).alias(c) if c == "end_date"
-          else F.when(hit, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
-          else F.col(c) for c in HISTORY_COLUMNS])
-    return _not_current(history).select(*HISTORY_COLUMNS).unionByName(closed)
+    closed = update_where(cur, hit, {"end_date": F.lit(effective - dt.timedelta(days=1)),
+                                     "is_current": F.lit(False)})
+    return _not_current(history).select(*HISTORY_COLUMNS).unionByName(closed.select(*HISTORY_COLUMNS))
 
 
 def reject_early_effective_date(history: DataFrame, effective: dt.date) -> None:

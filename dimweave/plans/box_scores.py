@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimweave.operators.dedupe import first_per_key, key_versions
 from dimweave.operators.lookups import broadcast_if_small
-from dimweave.operators.tables import count_checks
+from dimweave.operators.tables import count_checks, delete_matching
 from dimweave.session import default_target, use_utc
 from dimweave.sources.tables import FILE_COL, POS_COL, read_in_stored_order, read_input
 
@@ -33,7 +33,7 @@ def dedupe_scoped(details: DataFrame, scope_games: DataFrame) -> DataFrame:
     """
     scope = broadcast_if_small(scope_games.select("game_id").distinct())
     in_scope = details.join(scope, "game_id", "left_semi")
-    rest = details.join(scope, "game_id", "left_anti")
+    rest = delete_matching(details, scope, ["game_id"])
     columns = [c for c in details.columns if c not in (FILE_COL, POS_COL)]
     return rest.select(*columns).unionByName(dedupe_all(in_scope).select(*columns))
 

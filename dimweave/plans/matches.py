@@ -268,14 +268,16 @@ def run_match_reports(spark: SparkSession, database: str, output: str, medal: st
         "avg_kills_per_player": write_one_file(
             spark, kills_per_player(players_of_known_matches(details, matches)), kills_order(),
             f"{output}/avg_kills_per_player"),
-        "playlist_counts": write_one_file(spark, times_played(matches, "playlist_id"),
-                                          count_order("times_played", "playlist_id"), f"{output}/playlist_counts"),
-        "map_counts": write_one_file(spark, times_played(matches, "mapid"), count_order("times_played", "mapid"),
-                                     f"{output}/map_counts"),
-        "map_killing_spree_counts": write_one_file(
-            spark, map_medal_counts(awards, matches, t["medals"], medal),
-            count_order("num_spree_medals", "mapid"), f"{output}/map_killing_spree_counts"),
     }
+    # A ranking whose grouping column the matches table lacks is skipped.
+    for name, column in (("playlist_counts", "playlist_id"), ("map_counts", "mapid")):
+        if column in matches.columns:
+            outputs[name] = write_one_file(spark, times_played(matches, column),
+                                           count_order("times_played", column), f"{output}/{name}")
+    if "mapid" in matches.columns:
+        outputs["map_killing_spree_counts"] = write_one_file(
+            spark, map_medal_counts(awards, matches, t["medals"], medal),
+            count_order("num_spree_medals", "mapid"), f"{output}/map_killing_spree_counts")
     star = match_star_join(details, matches, awards, t["medals"], t["maps"])
     star.write.mode("overwrite").parquet(f"{output}/_star_join")
     sizes = sort_layout_sizes(spark, spark.read.parquet(f"{output}/_star_join"), f"{output}/sort_experiments")

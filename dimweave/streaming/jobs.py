@@ -51,6 +51,12 @@ def session_stream(messages: DataFrame, gap: str = SESSION_GAP, delay: str = WAT
                            F.col("session_window.end").alias("session_end"), "num_events")
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators discarded as late, over its recent progress."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
 def run_sessionizer(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append closed sessions of a message stream to a Parquet table (exactly once)."""
     writer = (session_stream(messages).writeStream.format("parquet").outputMode("append")
