@@ -98,7 +98,8 @@ class VersionedTable:
 
         ``changed`` must hold the complete new content of every partition it
         touches.  The first commit of a run copies the untouched partitions into
-        a folder of the run; later commits overwrite touched partitions in place.
+        a folder of the run; later commits overwrite touched partitions in place
+        with one dynamic-overwrite write.
         """
         latest = self.latest()
         folder = f"{self.root}/{self.run}-p"
@@ -108,13 +109,11 @@ class VersionedTable:
             full = kept.unionByName(changed)
             full.write.mode("overwrite").partitionBy(partition_by).parquet(folder)
         else:
-            # The new rows were computed from the partitions about to be replaced:
-            # write them to a staging folder of this run before the overwrite.
-            staging = f"{self.root}/{self.run}-staging-{self._next_slot}"
-            self._next_slot ^= 1
-            changed.write.mode("overwrite").parquet(staging)
-            (self.spark.read.schema(changed.schema).parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(folder))
+            # Dynamic overwrite replaces the touched partitions only when the job
+            # commits, after every task has read the rows it merges, so the new
+            # content may be computed from the partitions it replaces.
+            (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition_by).parquet(folder))
         self._log(step, folder)
         return self.read()
 
