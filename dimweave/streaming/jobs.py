@@ -21,9 +21,11 @@ from dimweave.plans.activity import (HOST_KEYS, MONTHLY_ARRAYS, USER_DEVICE_KEYS
 from dimweave.plans.hits import MESSAGE_KEYS, accepted_hits, decode
 from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 from dimweave.sources.storage import VersionedTable
+from dimweave.streaming.sources import table_stream
 
 SESSION_GAP = "5 minutes"
 WATERMARK_DELAY = "15 seconds"
+REDELIVERY_WINDOW = "1 hour"
 DAILY_LATENESS = "4 days"
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -36,15 +38,19 @@ def _start(writer, available_now: bool, interval: str = TRIGGER_INTERVAL) -> Str
     return query
 
 
-def session_stream(messages: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Closed sessions per (ip, host) of a message stream, emitted once the
-    watermark (``delay`` behind the latest hit time) passes their end.
+def unique_messages(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Messages without redelivered copies: a (partition, offset) seen within
+    ``redelivery_window`` of arrival time is dropped."""
+    return (messages.withWatermark("kafka_ts", redelivery_window)
+            .dropDuplicatesWithinWatermark(MESSAGE_KEYS)
+            .select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
 
-    Redelivered copies of a message are dropped while its hit time is within
-    the watermark delay, sharing the one watermark a query may define.
-    """
-    hits = (accepted_hits(decode(messages)).withWatermark("event_timestamp", delay)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEYS))
+
+def session_stream(messages: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Closed sessions per (ip, host) of a stream of unique messages, emitted once
+    the watermark (``delay`` behind the latest hit time) passes their end.  A hit
+    is dropped as late only when its session would already have ended."""
+    hits = accepted_hits(decode(messages)).withWatermark("event_timestamp", delay)
     sessions = (hits.groupBy("ip", "host", F.session_window("event_timestamp", gap))
                 .agg(F.count("url").alias("num_events")))
     return sessions.select("ip", "host", F.col("session_window.start").alias("session_start"),
@@ -57,13 +63,36 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
                for progress in query.recentProgress for op in progress.get("stateOperators", []))
 
 
+def run_message_dedupe(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+                       ) -> StreamingQuery:
+    """Append the unique messages of a topic to a Parquet table (exactly once)."""
+    writer = (unique_messages(messages).writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    return _start(writer, available_now)
+
+
 def run_sessionizer(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append closed sessions of a message stream to a Parquet table (exactly once)."""
+    """Append closed sessions of a stream of unique messages to a Parquet table."""
     writer = (session_stream(messages).writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _start(writer, available_now)
 
 
+def run_session_pipeline(spark: SparkSession, messages: DataFrame, root: str, available_now: bool = True
+                         ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two chained queries under ``root``: topic -> ``unique_messages`` table ->
+    ``sessions`` table, each with its own checkpoint.
+
+    Removing redelivered copies in a query of its own keeps the session query's
+    watermark rule intact: a dedupe operator would drop every hit older than the
+    watermark, even one whose session is still open.
+    """
+    first = run_message_dedupe(messages, f"{root}/unique_messages", f"{root}/_checkpoints/unique", available_now)
+    unique = table_stream(spark, f"{root}/unique_messages", "raw_hits")
+    second = run_sessionizer(unique, f"{root}/sessions", f"{root}/_checkpoints/sessions", available_now)
+    return first, second
+
+
 def daily_host_stream(events: DataFrame, lateness: str = DAILY_LATENESS) -> DataFrame:
     """Hits and distinct visitors per host and UTC day, emitted once the day is
     closed (the watermark, ``lateness`` behind the latest time, passed its end).
@@ -141,7 +170,6 @@ def run_monthly_stream(spark: SparkSession, daily_rows: DataFrame, table_root: s
 
 def _date_list_job(spark: SparkSession, data_dir: str, job: str, per_device: bool, target: str | None):
     from dimweave.session import default_target, use_utc
-    from dimweave.streaming.sources import table_stream
     use_utc(spark)
     root = target or default_target(spark, job, data_dir)
     events = table_stream(spark, data_dir, "web_events", file_glob="web_events.parquet")

@@ -44,14 +44,14 @@ def test_session_stream_equals_batch_on_ordered_input(spark, scratch_dir):
             for i, s in enumerate(seconds)]
     # The last slice also carries a redelivered copy of message 7.
     slices = [rows[0:4], rows[4:8], rows[8:10] + [rows[7]]]
-    landing, sink, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    landing, root = f"{scratch_dir}/in", f"{scratch_dir}/pipeline"
     for part in slices:
         spark.createDataFrame(part, RAW_HITS).coalesce(1).write.mode("append").parquet(landing)
-        J.run_sessionizer(table_stream(spark, landing, "raw_hits"), sink, checkpoint)
+        J.run_session_pipeline(spark, table_stream(spark, landing, "raw_hits"), root)
     closing = [_message(99, "10.9.9.9", t0 + dt.timedelta(days=1))]
     spark.createDataFrame(closing, RAW_HITS).write.mode("append").parquet(landing)
-    J.run_sessionizer(table_stream(spark, landing, "raw_hits"), sink, checkpoint)
-    got = spark.read.parquet(sink)
+    J.run_session_pipeline(spark, table_stream(spark, landing, "raw_hits"), root)
+    got = spark.read.parquet(f"{root}/sessions")
     want = H.sessionize_hits(H.accepted_hits(H.decode_messages(spark.createDataFrame(rows, RAW_HITS))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -61,3 +61,23 @@ def test_kafka_options_without_credentials_have_no_sasl():
     assert opts["subscribe"] == "hits" and "kafka.sasl.jaas.config" not in opts
     secured = kafka_options("broker:9092", "hits", "sessions", username="u", password="p")
     assert secured["kafka.security.protocol"] == "SASL_SSL" and 'username="u"' in secured["kafka.sasl.jaas.config"]
+
+
+def test_late_hits_behind_the_watermark_are_dropped(spark, scratch_dir):
+    t0 = dt.datetime(2023, 3, 6)
+    batches = [
+        [_message(0, "a", t0 + dt.timedelta(minutes=20))],                 # watermark becomes 00:19:45
+        [_message(1, "a", t0 + dt.timedelta(minutes=1)),                   # session ends 00:06: too late
+         _message(2, "a", t0 + dt.timedelta(minutes=18))],                 # ends 00:23: kept, merges
+        [_message(3, "b", t0 + dt.timedelta(days=1))],                     # closes everything before it
+    ]
+    landing, root = f"{scratch_dir}/in", f"{scratch_dir}/pipeline"
+    dropped = 0
+    for part in batches:
+        spark.createDataFrame(part, RAW_HITS).coalesce(1).write.mode("append").parquet(landing)
+        unique, sessions = J.run_session_pipeline(spark, table_stream(spark, landing, "raw_hits"), root)
+        assert J.dropped_by_watermark(unique) == 0
+        dropped += J.dropped_by_watermark(sessions)
+    sessions = [(r["session_start"], r["num_events"]) for r in spark.read.parquet(f"{root}/sessions").collect()]
+    assert sessions == [(t0 + dt.timedelta(minutes=18), 2)]
+    assert dropped == 1
