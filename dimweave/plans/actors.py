@@ -262,8 +262,15 @@ def actors_cumulative_backfill_job(spark: SparkSession, data_dir: str, year: int
     done = table.last_step()
     start = int(done) + 1 if done is not None else first_film_year(films)
     state = table.read()
+    if start > year:
+        return state
+    # One pass writes the remaining years' credits partitioned by year; each
+    # yearly step then reads a single partition.
+    staged = f"{table.root}/_staged/{table.run}"
+    credited(films).where(F.col("year").between(start, year)).write.partitionBy("year").parquet(staged)
+    by_year = spark.read.parquet(staged)
     for k in range(start, year + 1):
-        state = table.commit(load_year_incrementally(state, films, k), str(k))
+        state = table.commit(load_year_incrementally(state, by_year, k), str(k))
     return state
 
 

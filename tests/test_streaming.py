@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from dimweave.plans import activity as A
 from dimweave.plans import hits as H
