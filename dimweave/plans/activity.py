@@ -27,7 +27,7 @@ from dimweave.operators.ordered import running_max_before
 from dimweave.operators.tables import count_checks
 from dimweave.session import default_target, use_utc
 from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
-from dimweave.sources.storage import VersionedTable
+from dimweave.sources.storage import VersionedTable, write_version
 from dimweave.sources.tables import read_in_stored_order, read_input
 
 RANGE_START = "2023-01-01"
@@ -243,9 +243,8 @@ def web_events_clean_job(spark: SparkSession, data_dir: str, target: str | None
     """Write typed, repeat-free events and quarantine rows without a readable time."""
     root = target or default_target(spark, "web_events_clean", data_dir)
     clean, quarantine = clean_events(_events(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/clean")
+    write_version(spark, f"{root}/quarantine", quarantine)
+    return write_version(spark, f"{root}/clean", clean)
 
 
 def web_events_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

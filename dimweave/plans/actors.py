@@ -20,7 +20,7 @@ from dimweave.functions.metrics import quality_class, rating_tenths
 from dimweave.operators.tables import count_checks, reject_duplicate_keys, upsert
 from dimweave.session import default_target, use_utc
 from dimweave.sources.schemas import ACTORS
-from dimweave.sources.storage import VersionedTable
+from dimweave.sources.storage import VersionedTable, write_version
 from dimweave.sources.tables import read_input
 
 DEFAULT_YEAR = 2021
@@ -278,5 +278,5 @@ def actor_films_validate_job(spark: SparkSession, data_dir: str, quarantine: str
     """Count rule-breaking credits; write credits without an actor id aside."""
     films = _films(spark, data_dir)
     path = quarantine or default_target(spark, "actor_films_quarantine", data_dir)
-    films.where(F.col("actorid").isNull()).write.mode("overwrite").parquet(path)
+    write_version(spark, path, films.where(F.col("actorid").isNull()))
     return actor_films_checks(films)

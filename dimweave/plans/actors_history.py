@@ -183,6 +183,19 @@ def history_checks(history: DataFrame) -> DataFrame:
             .unionByName(nulls).unionByName(multi).unionByName(overlap))
 
 
+def class_transitions(history: DataFrame) -> DataFrame:
+    """Per year a version opened, how many actors moved from one quality class
+    to another (``from_class`` NULL for an actor's first version).
+
+    Each actor's few versions are ordered by start in a window over that actor.
+    """
+    by_actor = Window.partitionBy("actor_id").orderBy("start_date")
+    moves = history.select(F.year("start_date").alias("year"),
+                           F.lag("quality_class").over(by_actor).alias("from_class"),
+                           F.col("quality_class").alias("to_class"))
+    return moves.groupBy("year", "from_class", "to_class").agg(F.count("*").alias("actors"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
@@ -275,3 +288,8 @@ def actors_history_replay_job(spark: SparkSession, data_dir: str, year: int = DE
 def actors_history_validate_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Constraint violations of the replayed history (all 0 when correct)."""
     return history_checks(actors_history_replay_job(spark, data_dir, year))
+
+
+def actor_class_transitions_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Quality-class moves per year in the replayed type-2 history."""
+    return class_transitions(actors_history_replay_job(spark, data_dir, year))

@@ -103,3 +103,13 @@ UNION ALL SELECT 'overlap', (SELECT count(*) FROM h a JOIN h b ON a.actor_id = b
          AND a.actor_history_id < b.actor_history_id
          AND a.start_date <= coalesce(b.end_date, DATE '9999-12-31')
          AND b.start_date <= coalesce(a.end_date, DATE '9999-12-31'))"""
+
+_TRANSITION_ROWS = f"""
+WITH h AS ({_replayed(2021)})
+SELECT CAST(year(start_date) AS INTEGER) AS year,
+       lag(quality_class) OVER (PARTITION BY actor_id ORDER BY start_date) AS from_class,
+       quality_class AS to_class
+FROM h"""
+ACTOR_CLASS_TRANSITIONS_2021 = f"""
+SELECT year, from_class, to_class, count(*) AS actors FROM ({_TRANSITION_ROWS})
+GROUP BY ALL"""

@@ -14,6 +14,7 @@ from dimweave.operators.dedupe import first_per_key, key_versions
 from dimweave.operators.lookups import broadcast_if_small
 from dimweave.operators.tables import count_checks, delete_matching
 from dimweave.session import default_target, use_utc
+from dimweave.sources.storage import write_version
 from dimweave.sources.tables import FILE_COL, POS_COL, read_in_stored_order, read_input
 
 KEYS = ["game_id", "player_id"]
@@ -65,8 +66,7 @@ def box_score_checks(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _write_new_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_version(spark, target, df)
 
 
 def game_details_dedupe_day_job(spark: SparkSession, data_dir: str, day: str = DEDUPE_DAY,

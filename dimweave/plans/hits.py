@@ -17,6 +17,7 @@ from dimweave.functions.metrics import rounded_mean
 from dimweave.operators.ordered import running_max_before
 from dimweave.operators.sessions import sessionize
 from dimweave.session import default_target, use_utc
+from dimweave.sources.storage import write_version
 from dimweave.sources.tables import read_input
 
 # The record layout of a topic message: six text fields.
@@ -90,6 +91,15 @@ def host_session_stats(sessions: DataFrame, hosts=COMPARED_HOSTS) -> DataFrame:
     return stats.orderBy(F.col("avg_events_per_session").desc(), F.col("host").asc())
 
 
+def daily_session_stats(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per host and UTC day a session started: sessions, hits with a URL, and
+    the mean time from first to last hit in seconds."""
+    span = F.unix_micros("session_end") - F.unix_micros("session_start") - F.lit(gap_seconds * 1_000_000)
+    return (sessions.groupBy("host", F.to_date("session_start").alias("session_date"))
+            .agg(F.count("*").alias("sessions"), F.sum("num_events").alias("events"),
+                 (F.avg(span) / F.lit(1_000_000)).alias("avg_duration_seconds")))
+
+
 def late_hits(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
               delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Hits, per host and hour of their event time, that a streaming
@@ -128,16 +138,14 @@ def parse_hits_job(spark: SparkSession, data_dir: str, target: str | None = None
     """Decode the topic into typed hits; write rejects to their own table."""
     root = target or default_target(spark, "parse_hits", data_dir)
     decoded = _decoded(spark, data_dir)
-    rejected_hits(decoded).write.mode("overwrite").parquet(f"{root}/rejects")
-    accepted_hits(decoded).write.mode("overwrite").parquet(f"{root}/hits")
-    return spark.read.parquet(f"{root}/hits")
+    write_version(spark, f"{root}/rejects", rejected_hits(decoded))
+    return write_version(spark, f"{root}/hits", accepted_hits(decoded))
 
 
 def hit_rejects_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Messages that cannot be decoded, with the reason, written to the reject table."""
     root = target or default_target(spark, "hit_rejects", data_dir)
-    rejected_hits(_decoded(spark, data_dir)).write.mode("overwrite").parquet(root)
-    return spark.read.parquet(root)
+    return write_version(spark, root, rejected_hits(_decoded(spark, data_dir)))
 
 
 def hit_host_daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +167,8 @@ def host_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_hits_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits a streaming sessionizer would discard as late, per host and hour."""
     return late_hits(_decoded(spark, data_dir))
+
+
+def daily_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, hits and mean session length per host and day."""
+    return daily_session_stats(sessionize_hits_batch_job(spark, data_dir))

@@ -60,3 +60,9 @@ SELECT host, count(*) AS total_sessions,
 FROM ({SESSIONIZE_HITS_BATCH})
 WHERE host IN ('alma.brightlane.test', 'alma.test', 'kofi.brightlane.test')
 GROUP BY host ORDER BY avg_events_per_session DESC, host ASC"""
+
+DAILY_SESSION_STATS = f"""
+SELECT host, CAST(session_start AS DATE) AS session_date, count(*) AS sessions,
+       CAST(sum(num_events) AS BIGINT) AS events,
+       avg(epoch_us(session_end) - epoch_us(session_start) - 300000000) / 1000000 AS avg_duration_seconds
+FROM ({SESSIONIZE_HITS_BATCH}) GROUP BY ALL"""

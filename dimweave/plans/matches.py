@@ -16,6 +16,7 @@ match has award rows, and an award as many times as its match has player rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from dimweave.operators.lookups import broadcast_if_small
 from dimweave.operators.tables import count_checks
 from dimweave.session import default_target, use_utc, work_dir
 from dimweave.sources.schemas import INPUTS
-from dimweave.sources.storage import data_file_bytes
+from dimweave.sources.storage import data_file_bytes, write_version
 from dimweave.sources.tables import read_input, table_path
 
 BUCKETS = 16
@@ -159,10 +160,18 @@ def orphan_checks(details: DataFrame, matches: DataFrame, awards: DataFrame, med
     return out
 
 
-def write_one_file(spark: SparkSession, df: DataFrame, order: list[Column], path: str) -> DataFrame:
-    """Write ``df`` sorted as a single Parquet file, overwriting; return it sorted."""
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).orderBy(*order)
+def write_one_file(spark: SparkSession, df: DataFrame, order: list[Column], path: str,
+                   overwrite: bool = False) -> DataFrame:
+    """Write ``df`` sorted as a single Parquet file and return it sorted.
+
+    With ``overwrite`` the folder is replaced (a report job's fixed outputs);
+    otherwise the file becomes a new version of the table at ``path``.
+    """
+    one_file = df.orderBy(*order).coalesce(1)
+    if overwrite:
+        one_file.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).orderBy(*order)
+    return write_version(spark, path, one_file).orderBy(*order)
 
 
 def sort_layout_sizes(spark: SparkSession, rows: DataFrame, folder: str, keys=LAYOUT_KEYS,
@@ -267,17 +276,18 @@ def run_match_reports(spark: SparkSession, database: str, output: str, medal: st
     outputs = {
         "avg_kills_per_player": write_one_file(
             spark, kills_per_player(players_of_known_matches(details, matches)), kills_order(),
-            f"{output}/avg_kills_per_player"),
+            f"{output}/avg_kills_per_player", overwrite=True),
     }
     # A ranking whose grouping column the matches table lacks is skipped.
     for name, column in (("playlist_counts", "playlist_id"), ("map_counts", "mapid")):
         if column in matches.columns:
             outputs[name] = write_one_file(spark, times_played(matches, column),
-                                           count_order("times_played", column), f"{output}/{name}")
+                                           count_order("times_played", column), f"{output}/{name}",
+                                           overwrite=True)
     if "mapid" in matches.columns:
         outputs["map_killing_spree_counts"] = write_one_file(
             spark, map_medal_counts(awards, matches, t["medals"], medal),
-            count_order("num_spree_medals", "mapid"), f"{output}/map_killing_spree_counts")
+            count_order("num_spree_medals", "mapid"), f"{output}/map_killing_spree_counts", overwrite=True)
     star = match_star_join(details, matches, awards, t["medals"], t["maps"])
     star.write.mode("overwrite").parquet(f"{output}/_star_join")
     sizes = sort_layout_sizes(spark, spark.read.parquet(f"{output}/_star_join"), f"{output}/sort_experiments")
@@ -374,8 +384,9 @@ def map_medal_counts_literal_job(spark: SparkSession, data_dir: str, medal: str
 
 def sort_layout_sizes_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bytes of the star-join rows stored sorted by each candidate key."""
-    root = target or default_target(spark, "sort_layout_sizes", data_dir)
-    match_star_join_job(spark, data_dir).write.mode("overwrite").parquet(f"{root}/_input")
+    # Each run writes its input and copies under a folder of its own.
+    root = f"{target or default_target(spark, 'sort_layout_sizes', data_dir)}/{uuid.uuid4().hex[:12]}"
+    match_star_join_job(spark, data_dir).write.parquet(f"{root}/_input")
     return sort_layout_sizes(spark, spark.read.parquet(f"{root}/_input"), root)
 
 

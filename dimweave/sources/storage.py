@@ -21,6 +21,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PROGRESS_SCHEMA = "seq long, step string, folder string"
 
@@ -28,7 +29,7 @@ PROGRESS_SCHEMA = "seq long, step string, folder string"
 class VersionedTable:
     """A table under ``root`` written as versions, with a progress log."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -64,7 +65,11 @@ class VersionedTable:
         """The latest version, or an empty table with the declared schema."""
         latest = self.latest()
         if latest is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no version of {self.root} has been written")
             return self.spark.createDataFrame([], self.schema)
+        if self.schema is None:
+            return self.spark.read.parquet(latest["folder"])
         stored = self.spark.read.schema(self.schema).parquet(latest["folder"])
         # Partition columns come back last; restore the declared order.
         return stored.select(*self.spark.createDataFrame([], self.schema).columns)
@@ -118,6 +123,19 @@ class VersionedTable:
         return self.read()
 
 
+def write_version(spark: SparkSession, root: str, df: DataFrame, step: str = "written") -> DataFrame:
+    """Write ``df`` as the next version of the table at ``root`` and return it.
+
+    Earlier versions stay where they are; readers follow the progress log.
+    """
+    return VersionedTable(spark, root, df.schema).commit(df, step)
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of the table at ``root``."""
+    return VersionedTable(spark, root).read()
+
+
 def data_file_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """One-row frame with the total size of the Parquet data files under ``folder``.
 

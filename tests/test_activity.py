@@ -13,6 +13,7 @@ from dimweave.operators.ordered import running_max_before
 from dimweave.plans import activity as A
 from dimweave.plans import activity_sql as Q
 from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, WEB_EVENTS
+from dimweave.sources.storage import read_latest
 from tests.oracle import assert_same_rows
 
 
@@ -23,7 +24,7 @@ def test_host_daily_metrics(spark, sf001):
 def test_clean_events_and_quarantine(spark, sf001, scratch_dir):
     df = A.web_events_clean_job(spark, sf001, target=scratch_dir)
     assert_same_rows(df, sf001, Q.WEB_EVENTS_CLEAN)
-    quarantined = A.typed_events(spark.read.parquet(f"{scratch_dir}/quarantine"))
+    quarantined = A.typed_events(read_latest(spark, f"{scratch_dir}/quarantine"))
     raw = A.typed_events(A._events(spark, sf001))
     assert quarantined.count() == raw.where(F.col("event_ts").isNull()).count() > 0
     assert quarantined.where(F.col("event_ts").isNotNull()).count() == 0

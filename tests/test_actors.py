@@ -11,6 +11,7 @@ from dimweave.operators.tables import DuplicateKeyError, reject_duplicate_keys
 from dimweave.plans import actors as A
 from dimweave.plans import actors_sql as Q
 from dimweave.sources.schemas import ACTOR_FILMS
+from dimweave.sources.storage import read_latest
 from tests.oracle import assert_same_rows
 
 
@@ -61,7 +62,8 @@ def test_backfill_matches_oracle_and_resumes(spark, sf001, scratch_dir):
 def test_validate_matches_oracle(spark, sf001, scratch_dir):
     df = A.actor_films_validate_job(spark, sf001, quarantine=scratch_dir)
     assert_same_rows(df, sf001, Q.ACTOR_FILMS_VALIDATE)
-    assert spark.read.parquet(scratch_dir).where(F.col("actorid").isNotNull()).count() == 0
+    quarantined = read_latest(spark, scratch_dir)
+    assert quarantined.count() > 0 and quarantined.where(F.col("actorid").isNotNull()).count() == 0
 
 
 def test_exact_threshold_is_not_above(spark):

@@ -104,3 +104,7 @@ def test_checks_count_overlaps_and_duplicates(spark):
     checks = {r["check_name"]: r["violations"] for r in H.history_checks(_hist(spark, rows)).collect()}
     assert checks == {"duplicate_id": 1, "duplicate_version": 0, "null_required": 1,
                       "multiple_current": 1, "overlap": 2}
+
+
+def test_class_transitions_match_oracle(spark, sf001):
+    assert_same_rows(H.actor_class_transitions_job(spark, sf001), sf001, Q.ACTOR_CLASS_TRANSITIONS_2021)

@@ -102,3 +102,7 @@ def test_late_hits_match_brute_force(spark, sf001):
             want[key] = want.get(key, 0) + 1
         latest = r["event_timestamp"] if latest is None else max(latest, r["event_timestamp"])
     assert got == want and sum(want.values()) > 0
+
+
+def test_daily_session_stats_match_oracle(spark, sf001):
+    assert_same_rows(H.daily_session_stats_job(spark, sf001), sf001, Q.DAILY_SESSION_STATS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from dimweave.plans import matches as M
 from dimweave.plans import matches_sql as Q
 from tests.oracle import assert_same_rows
@@ -26,7 +28,7 @@ def test_rankings(spark, sf001, scratch_dir):
                      Q.MAP_MEDAL_COUNTS, ordered=True)
     assert_same_rows(M.map_medal_counts_literal_job(spark, sf001, target=f"{scratch_dir}/ml"), sf001,
                      Q.MAP_MEDAL_COUNTS_LITERAL, ordered=True)
-    files = [f for f in __import__("os").listdir(f"{scratch_dir}/k") if f.endswith(".parquet")]
+    files = [f for _, _, names in os.walk(f"{scratch_dir}/k") for f in names if f.endswith(".parquet")]
     assert len(files) == 1
 
 
