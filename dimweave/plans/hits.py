@@ -149,18 +149,22 @@ def hit_rejects_job(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def hit_host_daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted hits and distinct client addresses per host and day."""
     return hit_host_daily_metrics(accepted_hits(_decoded(spark, data_dir)))
 
 
 def sessionize_hits_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per (ip, host) of the decoded hits, with no hit dropped as late."""
     return sessionize_hits(accepted_hits(_decoded(spark, data_dir)))
 
 
 def avg_events_per_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits per session over the hosts under the domain pattern."""
     return avg_events_per_session(sessionize_hits_batch_job(spark, data_dir))
 
 
 def host_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session count and size statistics of the compared hosts."""
     return host_session_stats(sessionize_hits_batch_job(spark, data_dir))
 
 
