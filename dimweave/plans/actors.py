@@ -228,7 +228,7 @@ def load_year_incrementally(state: DataFrame, films: DataFrame, year: int) -> Da
     the stored array; the latest year becomes ``year``, which fixes the class;
     actors without a credit that year keep everything but ``is_active``.
     """
-    new = (credited(films).where(F.col("year") == F.lit(year))
+    new = (films.where(F.col("actorid").isNotNull() & (F.col("year") == F.lit(year)))
            .groupBy(F.col("actorid").alias("actor_id"))
            .agg(F.array_sort(F.collect_list(_credit_sort_key())).alias("credits")))
     delta = new.select(
@@ -237,7 +237,8 @@ def load_year_incrementally(state: DataFrame, films: DataFrame, year: int) -> Da
         _quality_of(F.col("credits")).alias("new_quality"),
         F.lit(True).alias("_in_delta"),
     )
-    s = state.withColumn("_in_state", F.lit(True)).withColumnRenamed("actor_name", "stored_name")
+    s = state.select(F.col("actor_name").alias("stored_name"), "actor_id", "films", "quality_class",
+                     F.lit(True).alias("_in_state"))
     j = s.join(delta, "actor_id", "full")
     in_delta = F.col("_in_delta").isNotNull()
     return j.select(

@@ -28,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # No Python call-site capture on every Column call: it dominates the
+    # driver-side cost of building each step's plan in day/year loops.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _local_work_dirs: dict[str, str] = {}

@@ -77,7 +77,7 @@ class VersionedTable:
     def _log(self, step: str, folder: str) -> None:
         latest = self.latest()
         seq = (latest["seq"] + 1) if latest else 0
-        row = self.spark.range(1).select(F.lit(seq).cast("long").alias("seq"), F.lit(str(step)).alias("step"),
+        row = self.spark.range(0, 1, 1, 1).select(F.lit(seq).cast("long").alias("seq"), F.lit(str(step)).alias("step"),
                                          F.lit(folder).alias("folder"))
         row.write.mode("append").json(self.progress_dir)
         self._latest = {"seq": seq, "step": str(step), "folder": folder}
