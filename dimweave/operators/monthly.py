@@ -39,13 +39,15 @@ def _append(old: Column, days: Column, field: str) -> Column:
 
 
 def merge_days(state: DataFrame, day_values: DataFrame, keys: Sequence[str], arrays: dict[str, str],
-               align: str = "day", date_col: str = "event_date") -> DataFrame:
+               align: str = "day", date_col: str = "event_date", months: Sequence | None = None) -> DataFrame:
     """Write days of values into the monthly rows.
 
     ``day_values`` has the keys, ``date_col`` and one column per entry of
     ``arrays`` (array column name -> value column name), one row per key and
     day.  Only rows of months present in ``day_values`` are returned, complete,
-    ready to replace those months.
+    ready to replace those months.  When the caller knows those months
+    (``months``, first days as dates), the stored side is pruned by partition
+    filter instead of a semi join.
     """
     if align not in ("day", "append"):
         raise ValueError(f"align must be 'day' or 'append', not {align!r}")
@@ -54,8 +56,10 @@ def merge_days(state: DataFrame, day_values: DataFrame, keys: Sequence[str], arr
     new = (day_values.groupBy(month_start(F.col(date_col)).alias("month_start"), *keys)
            .agg(F.array_sort(F.collect_list(entry)).alias("_days"))
            .withColumn("_in_batch", F.lit(True)))
-    months = new.select("month_start").distinct()
-    stored = state.join(months, "month_start", "left_semi")
+    if months is not None:
+        stored = state.where(F.col("month_start").isin(list(months)))
+    else:
+        stored = state.join(new.select("month_start").distinct(), "month_start", "left_semi")
     j = stored.join(new, ["month_start", *keys], "full")
     if align == "day":
         days = F.col("_days")

@@ -349,7 +349,8 @@ def _monthly_load(spark, data_dir, job, align, start, end, target):
     staged = _staged(spark, table, host_daily_metrics(events, days[0].isoformat(), end))
     for day in days:
         values = staged.where(F.col("event_date") == F.lit(day))
-        changed = merge_days(table.read(), values, HOST_KEYS, MONTHLY_ARRAYS, align)
+        changed = merge_days(table.read(), values, HOST_KEYS, MONTHLY_ARRAYS, align,
+                             months=[day.replace(day=1)])
         table.commit_partitions(changed, day.isoformat(), "month_start")
     return table.read().select("month_start", "host", "hit_array", "unique_visitors_array", "updated_at")
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the web activity jobs, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the web activity jobs, used to test them."""
 
 _VALID = r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z)"
 

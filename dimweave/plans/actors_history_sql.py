@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the type-2 actor history jobs."""
+"""Expected-result SQL (DuckDB dialect) for the type-2 actor history jobs."""
 
 from dimweave.plans.actors_sql import _QUALITY, snapshot_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the actors jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the actors jobs, used to test them.
 
 Each constant states independently what its job returns for the default
 parameters, over views named after the input tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the box-score jobs, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the box-score jobs, used to test them."""
 
 _COLUMNS = ("game_id, team_id, team_abbreviation, player_id, player_name, start_position, comment, min, fgm, "
             "fga, fg3m, ftm, fta, reb, ast, stl, blk, tov, pf, pts, plus_minus")

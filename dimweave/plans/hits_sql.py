@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic-hit jobs, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the topic-hit jobs, used to test them."""
 
 _DECODED = r"""
 msgs AS (SELECT DISTINCT kafka_partition, kafka_offset, value FROM raw_hits),

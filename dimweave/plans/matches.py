@@ -6,9 +6,9 @@ star join over them runs without an exchange of the facts; medals and maps are
 small lookups joined by broadcast after a size check.
 
 The star join is at player grain: each player row meets only that player's own
-awards (match and gamertag).  The original job joined awards on the match
-alone, pairing every player with every award of the match; that pairing is
-never materialised here.  Its two reports (``*_literal``) are computed exactly
+awards (match and gamertag).  The match-grain variant joins awards on the
+match alone, pairing every player with every award of the match; that pairing
+is never materialised here.  Its two reports (``*_literal``) are computed exactly
 from per-match row counts instead: a player row weighs as many times as its
 match has award rows, and an award as many times as its match has player rows.
 """
@@ -342,7 +342,7 @@ def kills_per_player_job(spark: SparkSession, data_dir: str, target: str | None
 
 
 def kills_per_player_literal_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Kills per player at the original match grain, written as one Parquet file."""
+    """Kills per player at match grain, written as one Parquet file."""
     t = _inputs(spark, data_dir)
     ranking = kills_per_player_literal(t["match_details"], t["matches"], t["medal_matches_players"])
     return write_one_file(spark, ranking, kills_order(),
@@ -374,7 +374,7 @@ def map_medal_counts_job(spark: SparkSession, data_dir: str, medal: str = SPREE_
 
 def map_medal_counts_literal_job(spark: SparkSession, data_dir: str, medal: str = SPREE_MEDAL,
                                  target: str | None = None) -> DataFrame:
-    """Killing Spree medals per map at the original match grain, as one Parquet file."""
+    """Killing Spree medals per map at match grain, as one Parquet file."""
     t = _inputs(spark, data_dir)
     counts = map_medal_counts_literal(t["match_details"], t["matches"], t["medal_matches_players"],
                                       t["medals"], medal)

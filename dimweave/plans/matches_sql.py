@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the match analytics jobs, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the match analytics jobs, used to test them."""
 
 _COUNTED = """(SELECT medal_id FROM medals
                WHERE lower(regexp_replace(name, '\\s', '', 'g')) = 'killingspree')"""
