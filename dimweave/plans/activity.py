@@ -310,9 +310,10 @@ def device_activity_rollup_job(spark: SparkSession, data_dir: str, start: str =
                          F.col("active_7d").alias("weekly_active"), F.col("active_28d").alias("monthly_active"))
 
 
-def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start, end, target):
+def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start, end, target, state_buckets):
     events = _events(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, job, data_dir, start, end), schema)
+    table = VersionedTable(spark, target or default_target(spark, job, data_dir, start, end, state_buckets), schema,
+                           bucket_by=keys if state_buckets else None, buckets=state_buckets or 0)
     days = _days(start, end, table.last_step())
     if not days:
         return table.read()
@@ -325,18 +326,26 @@ def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start
 
 
 def user_devices_daily_backfill_job(spark: SparkSession, data_dir: str, start: str = RANGE_START,
-                                    end: str = RANGE_END, target: str | None = None) -> DataFrame:
-    """Build the user-device date lists one event day at a time, resumably."""
+                                    end: str = RANGE_END, target: str | None = None,
+                                    state_buckets: int | None = None) -> DataFrame:
+    """Build the user-device date lists one event day at a time, resumably.
+
+    With ``state_buckets`` each stored version is bucketed by the key, so a
+    day's merge shuffles only that day's activity, not the whole table.
+    """
     return _daily_backfill(spark, data_dir, "user_devices_daily_backfill", USER_DEVICE_KEYS,
                            "device_activity_datelist", USER_DEVICES_CUMULATED, user_device_activity,
-                           start, end, target)
+                           start, end, target, state_buckets)
 
 
 def hosts_cumulated_daily_backfill_job(spark: SparkSession, data_dir: str, start: str = RANGE_START,
-                                       end: str = RANGE_END, target: str | None = None) -> DataFrame:
-    """Build the host date lists one event day at a time, resumably."""
+                                       end: str = RANGE_END, target: str | None = None,
+                                       state_buckets: int | None = None) -> DataFrame:
+    """Build the host date lists one event day at a time, resumably (``state_buckets``
+    as for the user-device backfill)."""
     return _daily_backfill(spark, data_dir, "hosts_cumulated_daily_backfill", HOST_KEYS,
-                           "host_activity_datelist", HOSTS_CUMULATED, host_activity, start, end, target)
+                           "host_activity_datelist", HOSTS_CUMULATED, host_activity, start, end, target,
+                           state_buckets)
 
 
 def _monthly_load(spark, data_dir, job, align, start, end, target):

@@ -16,7 +16,9 @@ partitions a step touched.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +29,21 @@ PROGRESS_SCHEMA = "seq long, step string, folder string"
 
 
 class VersionedTable:
-    """A table under ``root`` written as versions, with a progress log."""
+    """A table under ``root`` written as versions, with a progress log.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | StructType | None = None):
+    With ``bucket_by`` (and a DDL ``schema``) every version is a table bucketed
+    and sorted by those keys into ``buckets`` buckets, so a later join on the
+    keys shuffles only its other side.  The bucket layout lives in the session
+    catalog and is declared again over the stored files in a new session.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType | None = None,
+                 bucket_by: Sequence[str] | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.bucket_by = list(bucket_by) if bucket_by else None
+        self.buckets = buckets
         self.run = uuid.uuid4().hex[:12]
         self._latest: dict | None = None
         self._loaded = False
@@ -70,10 +81,26 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         if self.schema is None:
             return self.spark.read.parquet(latest["folder"])
+        if self.bucket_by:
+            return self.spark.table(self._declare(latest["folder"]))
         stored = self.spark.read.schema(self.schema).parquet(latest["folder"])
         # Partition columns come back last; restore the declared order.
         return stored.select(*self.spark.createDataFrame([], self.schema).columns)
 
+    def _table_name(self, folder: str) -> str:
+        database = "dimweave_state"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog'")
+        return f"{database}.v_{hashlib.sha1(folder.encode()).hexdigest()[:20]}"
+
+    def _declare(self, folder: str) -> str:
+        """Name of the bucketed table over ``folder``, declared if this session lacks it."""
+        name = self._table_name(folder)
+        if not self.spark.catalog.tableExists(name):
+            keys = ", ".join(self.bucket_by)
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({keys}) "
+                           f"SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{folder}'")
+        return name
+
     def _log(self, step: str, folder: str) -> None:
         latest = self.latest()
         seq = (latest["seq"] + 1) if latest else 0
@@ -92,8 +119,13 @@ class VersionedTable:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        # Static mode: the run's own slot is replaced as a whole.
-        writer.option("partitionOverwriteMode", "static").parquet(folder)
+        if self.bucket_by:
+            # The run's own slot is replaced as a whole, as a bucketed table.
+            (writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+             .option("path", folder).saveAsTable(self._table_name(folder)))
+        else:
+            # Static mode: the run's own slot is replaced as a whole.
+            writer.option("partitionOverwriteMode", "static").parquet(folder)
         self._next_slot ^= 1
         self._log(step, folder)
         return self.read()

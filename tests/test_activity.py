@@ -171,3 +171,28 @@ def test_month_boundary_gives_two_rows(spark):
 
 def test_device_activity_rollup(spark, sf001):
     assert_same_rows(A.device_activity_rollup_job(spark, sf001), sf001, Q.DEVICE_ACTIVITY_ROLLUP)
+
+
+def test_bucketed_state_gives_same_rows_and_shuffles_only_the_batch(spark, sf001, scratch_dir):
+    import contextlib
+    import io
+    import re
+
+    from dimweave.sources.storage import VersionedTable
+
+    # Buckets equal to the shuffle partitions let the batch's one shuffle meet the stored buckets.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain = A.user_devices_daily_backfill_job(spark, sf001, end="2023-01-08", target=f"{scratch_dir}/p")
+    bucketed = A.user_devices_daily_backfill_job(spark, sf001, end="2023-01-08", target=f"{scratch_dir}/b",
+                                                 state_buckets=buckets)
+    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+    table = VersionedTable(spark, f"{scratch_dir}/b", A.USER_DEVICES_CUMULATED, bucket_by=A.USER_DEVICE_KEYS,
+                           buckets=buckets)
+    batch = A.user_device_activity(A.dated_between(A._events(spark, sf001), "2023-01-08", "2023-01-09"))
+    merged = cumulate_dates(table.read(), batch, A.USER_DEVICE_KEYS, "device_activity_datelist",
+                            F.current_timestamp())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", out.getvalue(), re.M)) == 1
+    assert "Bucketed: true" in out.getvalue()
