@@ -253,9 +253,10 @@ def web_events_quality_report_job(spark: SparkSession, data_dir: str) -> DataFra
     return quality_report(read_in_stored_order(spark, data_dir, "web_events"))
 
 
-def _split_load(spark, data_dir, job, keys, list_col, schema, project, split, target):
+def _split_load(spark, data_dir, job, keys, list_col, schema, project, split, target, state_buckets=None):
     events = _events(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, job, data_dir, split), schema)
+    table = VersionedTable(spark, target or default_target(spark, job, data_dir, split, state_buckets), schema,
+                           bucket_by=keys if state_buckets else None, buckets=state_buckets or 0)
     steps = [(f"before {split}", None, split), (f"from {split}", split, None)]
     done = table.last_step()
     names = [s[0] for s in steps]
@@ -266,17 +267,19 @@ def _split_load(spark, data_dir, job, keys, list_col, schema, project, split, ta
 
 
 def user_devices_cumulated_load_job(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
-                                    target: str | None = None) -> DataFrame:
-    """Load events dated before ``split``, then merge the rest as a second batch."""
+                                    target: str | None = None, state_buckets: int | None = None) -> DataFrame:
+    """Load events dated before ``split``, then merge the rest as a second batch
+    (``state_buckets`` stores each version bucketed by the key)."""
     return _split_load(spark, data_dir, "user_devices_cumulated", USER_DEVICE_KEYS, "device_activity_datelist",
-                       USER_DEVICES_CUMULATED, user_device_activity, split, target)
+                       USER_DEVICES_CUMULATED, user_device_activity, split, target, state_buckets)
 
 
 def hosts_cumulated_load_job(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
-                             target: str | None = None) -> DataFrame:
-    """Load events dated before ``split``, then merge the rest as a second batch."""
+                             target: str | None = None, state_buckets: int | None = None) -> DataFrame:
+    """Load events dated before ``split``, then merge the rest as a second batch
+    (``state_buckets`` stores each version bucketed by the key)."""
     return _split_load(spark, data_dir, "hosts_cumulated", HOST_KEYS, "host_activity_datelist",
-                       HOSTS_CUMULATED, host_activity, split, target)
+                       HOSTS_CUMULATED, host_activity, split, target, state_buckets)
 
 
 def device_datelist_int_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,9 @@ def test_bucketed_state_gives_same_rows_and_shuffles_only_the_batch(spark, sf001
         merged.explain("formatted")
     assert len(re.findall(r"^\(\d+\) Exchange", out.getvalue(), re.M)) == 1
     assert "Bucketed: true" in out.getvalue()
+
+
+def test_bucketed_split_load_matches_oracle(spark, sf001, scratch_dir):
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = A.user_devices_cumulated_load_job(spark, sf001, target=scratch_dir, state_buckets=buckets)
+    assert_same_rows(df, sf001, Q.USER_DEVICES_CUMULATED_LOAD)
