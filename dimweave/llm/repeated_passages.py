@@ -10,7 +10,10 @@ windows mostly share theirs, so a run of about 85 windows travels as one row.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ LENGTH = 200
 GRAM = 32  # a power of two
 # Bytes of a text that are hashed at a time; very long texts come in several parts.
 PART = 1 << 20
+# Different runs of one anchor that a task compares at once.
+MOST_RUNS = 2000
 
 _random = np.random.default_rng(8)
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64)
@@ -104,9 +109,39 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     again = runs.join(distinct.where("n > 1").select("whole"), "whole")
     # Where an anchor has other runs too, at the edges of repeated passages, one of each is compared window by window.
     open_anchors = distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("n").alias("least")).where(
-        "runs > 1 AND least = 1").select("anchor")
-    edges = distinct.join(open_anchors, "anchor").select("first.*").groupBy("doc_id", "print").agg(
-        F.collect_set(F.struct("start", "windows")).alias("runs"))
+        "runs > 1 AND least = 1").select("anchor", (F.col("runs") > MOST_RUNS).alias("many"))
+    edges = scratch.save(distinct.join(open_anchors, "anchor").select("anchor", "many", "first.*"))
+
+    def by_text(chosen: str) -> DataFrame:
+        runs = edges.where(chosen).groupBy("doc_id", "print").agg(
+            F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+        return _with_text(docs, scratch.save(runs))
+
+    def run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data, runs = batch.column("text")[row].as_py().encode(), batch.column("runs")[row].as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch.column("doc_id")[row], len(runs)), pa.repeat(batch.column("print")[row], len(runs)),
+                     *(pa.array([r[c] for r in runs], pa.int64()) for c in ("start", "anchor")),
+                     pa.array([data[r["start"]:r["start"] + r["windows"] + length - 1] for r in runs], pa.binary())],
+                    names=["doc_id", "print", "start", "anchor", "bytes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, runs in groupby(rows, itemgetter(3)):
+            runs = list(runs)
+            windows = [[xxhash.xxh3_128_digest(r[4][at:at + length]) for at in range(len(r[4]) - length + 1)] for r in runs]
+            counts = Counter(chain.from_iterable(windows))
+            found = [(doc_id, text, start + a, start + b) for (doc_id, text, start, _, _), own in zip(runs, windows)
+                     for a, b in merged([(at, at + length) for at, w in enumerate(own) if counts[w] > 1])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
+                                                 names=["doc_id", "print", "start", "end"])
+
+    few = (by_text("NOT many").mapInArrow(run_bytes, "doc_id long, print long, start long, anchor long, bytes binary")
+           .repartition("anchor").sortWithinPartitions("anchor")
+           .mapInArrow(compare, "doc_id long, print long, start long, end long"))
 
     def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,10 +155,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      pa.array([xxhash.xxh3_128_digest(data[at:at + length]) for at in starts], pa.binary())],
                     names=["doc_id", "print", "start", "window"])
 
-    windows = scratch.save(_with_text(docs, scratch.save(edges)).mapInArrow(
+    # An anchor with very many runs isn't gathered in one task: its windows are counted by Spark.
+    windows = scratch.save(by_text("many").mapInArrow(
         last_pass, "doc_id long, print long, start long, window binary"))
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     found = (again.select("doc_id", "print", "start", F.expr(f"start + windows + {length - 1}").alias("end"))
+             .union(few)
              .union(windows.join(repeated, "window").select("doc_id", "print", "start", F.expr(f"start + {length}"))))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
