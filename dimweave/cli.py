@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     for name in INPUT_FLAGS:
         ingest.add_argument(f"--{name.replace('_', '-')}", required=name != "maps", help=f"path of the {name} input")
     ingest.add_argument("--database", required=True)
+    ingest.add_argument("--csv", action="store_true", help="the inputs are CSV folders with headers")
     reports = sub.add_parser("match-reports", help="write the match rankings and layout experiment")
     reports.add_argument("--database", required=True)
     reports.add_argument("--output", required=True)
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     use_utc(spark)
     if args.command == "ingest-matches":
         paths = {name: getattr(args, name) for name in INPUT_FLAGS}
-        result = ingest_match_tables(spark, paths, args.database)
+        result = ingest_match_tables(spark, paths, args.database, csv=args.csv)
     else:
         result = run_match_reports(spark, args.database, args.output, args.medal)
     result.show(truncate=False)

@@ -47,16 +47,6 @@ def hit_timestamp(text: Column) -> Column:
     return F.when(text.rlike(HIT_TIME_PATTERN), _utc_instant(text))
 
 
-def day_range_prefilter(text: Column, start: str, end: str) -> Column:
-    """Cheap string-range test implied by a valid time dated in [start, end).
-
-    Every valid time starts with its ``yyyy-MM-dd`` date, so comparing the text
-    itself is a superset test that Parquet can push down to row-group
-    statistics; the exact date test still follows.
-    """
-    return (text >= F.lit(start)) & (text < F.lit(end))
-
-
 def yyyymmdd(d: Column) -> Column:
     """Date as the integer yyyymmdd."""
     return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)

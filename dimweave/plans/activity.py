@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.functions.dates import (datelist_int, day_range_prefilter, end_of_day, event_timestamp,
+from dimweave.functions.dates import (datelist_int, end_of_day, event_timestamp,
                                       month_start)
 from dimweave.operators.datelists import active_counts, activity_flags, cumulate_dates
 from dimweave.operators.monthly import merge_days, monthly_totals
@@ -56,16 +56,17 @@ def typed_events(raw: DataFrame) -> DataFrame:
 def dated_between(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Typed events dated in [start, end) (open bounds when None).
 
-    The text range test goes first so Parquet can skip row groups.  Validity is
+    Every valid time starts with its date, so a given bound is first tested on
+    the text itself, which lets Parquet skip row groups.  Validity is
     tested once; the date of a valid time is its first ten characters, so the
     range test reads them directly instead of repeating the parse.
     """
     text = F.col("event_time")
-    cond = day_range_prefilter(text, start or "0000", end or "9999") & event_timestamp(text).isNotNull()
-    if start:
-        cond = cond & (_text_date() >= F.lit(start).cast("date"))
+    cond = event_timestamp(text).isNotNull()
     if end:
-        cond = cond & (_text_date() < F.lit(end).cast("date"))
+        cond = (text < F.lit(end)) & cond & (_text_date() < F.lit(end).cast("date"))
+    if start:
+        cond = (text >= F.lit(start)) & cond & (_text_date() >= F.lit(start).cast("date"))
     return events.where(cond).withColumn("event_ts", event_timestamp(text)).withColumn("event_date", _text_date())
 
 
@@ -215,7 +216,7 @@ def _staged(spark: SparkSession, table: VersionedTable, frame: DataFrame) -> Dat
     """Write ``frame`` once, partitioned by event_date, for the daily steps to read."""
     path = f"{table.root}/_staged/{table.run}"
     frame.write.partitionBy("event_date").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)  # a frame without rows leaves no file to infer it from
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,10 +259,9 @@ def _split_load(spark, data_dir, job, keys, list_col, schema, project, split, ta
     table = VersionedTable(spark, target or default_target(spark, job, data_dir, split, state_buckets), schema,
                            bucket_by=keys if state_buckets else None, buckets=state_buckets or 0)
     steps = [(f"before {split}", None, split), (f"from {split}", split, None)]
-    done = table.last_step()
-    names = [s[0] for s in steps]
-    todo = steps[names.index(done) + 1:] if done in names else steps
-    for step, lo, hi in todo:
+    # Merging is a set union: every run merges both batches again, so events that
+    # arrived since the last one reach the table.
+    for step, lo, hi in steps:
         _load(table, project(dated_between(events, lo, hi)), keys, list_col, step)
     return table.read()
 

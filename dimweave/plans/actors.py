@@ -258,18 +258,21 @@ def actors_cumulative_backfill_job(spark: SparkSession, data_dir: str, year: int
     through ``year``, writing the table after every year and resuming after
     the last finished one."""
     films = _films(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, "actors_cumulative_backfill", data_dir),
+    table = VersionedTable(spark, target or default_target(spark, "actors_cumulative_backfill", data_dir, year),
                            ACTORS)
     done = table.last_step()
     start = int(done) + 1 if done is not None else first_film_year(films)
+    if done is not None and int(done) > year:
+        raise ValueError(f"{table.root} already holds the table through {done}; choose another target for {year}")
     state = table.read()
     if start > year:
         return state
     # One pass writes the remaining years' credits partitioned by year; each
     # yearly step then reads a single partition.
     staged = f"{table.root}/_staged/{table.run}"
-    credited(films).where(F.col("year").between(start, year)).write.partitionBy("year").parquet(staged)
-    by_year = spark.read.parquet(staged)
+    credits = credited(films).where(F.col("year").between(start, year))
+    credits.write.partitionBy("year").parquet(staged)
+    by_year = spark.read.schema(credits.schema).parquet(staged)
     for k in range(start, year + 1):
         state = table.commit(load_year_incrementally(state, by_year, k), str(k))
     return state

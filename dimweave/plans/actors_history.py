@@ -169,7 +169,9 @@ def history_checks(history: DataFrame) -> DataFrame:
     nulls = count_checks(history, {"null_required": F.count_if(any_null)}, value_col="violations")
     multi = count_checks(history.groupBy("actor_id").agg(F.count_if(F.col("is_current")).alias("n")),
                          {"multiple_current": F.count_if(F.col("n") > 1)}, value_col="violations")
-    spans = history.where(F.col("actor_id").isNotNull() & F.col("start_date").isNotNull())
+    # A version that ends before it starts covers no day, so it overlaps nothing.
+    spans = history.where(F.col("actor_id").isNotNull() & F.col("start_date").isNotNull()
+                          & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
     opens = spans.select("actor_id", F.col("start_date").alias("day"), F.lit(1).alias("kind"),
                          F.lit(1).alias("delta"))
     closes = spans.where(F.col("end_date").isNotNull()).select(
@@ -263,17 +265,19 @@ def actors_history_replay_job(spark: SparkSession, data_dir: str, year: int = DE
     applied year.
     """
     films = _films(spark, data_dir)
-    root = target or default_target(spark, "actors_history_replay", data_dir)
+    root = target or default_target(spark, "actors_history_replay", data_dir, year)
     table = VersionedTable(spark, root, ACTORS_HISTORY)
     done = table.last_step()
     first = first_film_year(films)
     start = int(done) + 1 if done is not None else first
+    if done is not None and int(done) > year:
+        raise ValueError(f"{root} already holds the history through {done}; choose another target for {year}")
     if start > year:
         return table.read()
     states_path = f"{root}/_yearly_states/{table.run}"
-    yearly_actor_states(films, max(year, last_film_year(films))).where(F.col("year") <= year) \
-        .write.partitionBy("year").parquet(states_path)
-    states = spark.read.parquet(states_path)
+    yearly = yearly_actor_states(films, max(year, last_film_year(films))).where(F.col("year") <= year)
+    yearly.write.partitionBy("year").parquet(states_path)
+    states = spark.read.schema(yearly.schema).parquet(states_path)
     history = table.read()
     for k in range(start, year + 1):
         snap = states.where(F.col("year") == k).drop("year")

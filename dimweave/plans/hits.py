@@ -22,6 +22,7 @@ from dimweave.sources.tables import read_input
 
 # The record layout of a topic message: six text fields.
 HIT_RECORD = "ip string, event_time string, referrer string, host string, url string, geodata string"
+_HIT_FIELDS = HIT_RECORD.replace(" string", ": string")
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
 HIT_COLUMNS = ["kafka_partition", "kafka_offset", "ip", "event_time", "referrer", "host", "url", "geodata",
                "event_timestamp"]
@@ -40,8 +41,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decode(unique: DataFrame) -> DataFrame:
     """Decode messages that are already free of redelivered copies."""
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
-    record = F.from_json(F.col("value"), HIT_RECORD)
+    # Read as the only element of an array, so that anything after the object,
+    # another object included, makes the text invalid.
+    records = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<struct<{_HIT_FIELDS}>>",
+                          {"allowSingleQuotes": "false"})
+    record = F.when((F.size(records) == 1) & F.json_object_keys(F.col("value")).isNotNull(), records[0])
+    is_object = record.isNotNull()
     decoded = unique.select(*MESSAGE_KEYS, "kafka_ts", "value", is_object.alias("_is_object"), record.alias("r"))
     with_ts = decoded.select("*", F.when(F.col("_is_object"), hit_timestamp(F.col("r.event_time")))
                              .alias("event_timestamp"))
@@ -137,7 +142,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_hits_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode the topic into typed hits; write rejects to their own table."""
     root = target or default_target(spark, "parse_hits", data_dir)
-    decoded = _decoded(spark, data_dir)
+    decoded = write_version(spark, f"{root}/decoded", _decoded(spark, data_dir))
     write_version(spark, f"{root}/rejects", rejected_hits(decoded))
     return write_version(spark, f"{root}/hits", accepted_hits(decoded))
 

@@ -209,7 +209,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def ingest_match_tables(spark: SparkSession, paths: dict[str, str], database: str,
-                        buckets: int = BUCKETS) -> DataFrame:
+                        buckets: int = BUCKETS, csv: bool = False) -> DataFrame:
     """Write the three facts bucketed and sorted by match_id, and the two lookups
     as plain tables; report ``(table_name, rows, buckets)``.
 
@@ -222,7 +222,7 @@ def ingest_match_tables(spark: SparkSession, paths: dict[str, str], database: st
     for name, table in {**FACTS, **LOOKUPS}.items():
         if paths.get(name) is None and name == "maps":
             continue  # maps are optional: map names then stay NULL
-        df = read_declared(spark, paths[name], name)
+        df = read_declared(spark, paths[name], name, csv)
         full = f"`{database}`.`{table}`"
         if name in FACTS:
             (df.repartition(buckets, "match_id").write.mode("overwrite")
@@ -239,21 +239,36 @@ def ingest_match_tables(spark: SparkSession, paths: dict[str, str], database: st
     return out
 
 
-def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an input with its declared schema, from Parquet or from CSV with a header."""
-    if path.endswith(".csv") or os.path.isdir(path) and any(f.endswith(".csv") for f in os.listdir(path)):
+def read_declared(spark: SparkSession, path: str, name: str, csv: bool = False) -> DataFrame:
+    """Read an input with its declared schema, from Parquet or from CSV with a header.
+
+    A path that ends in ``.csv`` is CSV; ``csv`` says so of any other.
+    """
+    if csv or path.rstrip("/").endswith(".csv"):
         return spark.read.schema(INPUTS[name]).option("header", True).csv(path)
     return spark.read.schema(INPUTS[name]).parquet(path)
 
 
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def register_bucketed_tables(spark: SparkSession, database: str, buckets: int = BUCKETS) -> None:
     """Declare the warehouse tables in this session's catalog if it lacks them.
 
+    Fails if a table was never written; only the maps may be missing.
+
     The files written by the ingest carry their bucket numbers, so a new
     session (another process) can use them as bucketed tables again.
     """
-    ensure_database(spark, database)
     location = _location(spark, database)
+    missing = [name for name, table in {**FACTS, **LOOKUPS}.items() if name != "maps"
+               and not spark.catalog.tableExists(f"{database}.{table}") and not _is_written(spark, f"{location}/{table}")]
+    if missing:
+        raise FileNotFoundError(f"database {database} lacks {', '.join(missing)}: ingest the match tables first, "
+                                "with the same spark.checkpoint.dir")
+    ensure_database(spark, database)
     for name, table in {**FACTS, **LOOKUPS}.items():
         if spark.catalog.tableExists(f"{database}.{table}"):
             continue

@@ -25,7 +25,6 @@ from dimweave.streaming.sources import table_stream
 
 SESSION_GAP = "5 minutes"
 WATERMARK_DELAY = "15 seconds"
-REDELIVERY_WINDOW = "1 hour"
 DAILY_LATENESS = "4 days"
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -38,12 +37,23 @@ def _start(writer, available_now: bool, interval: str = TRIGGER_INTERVAL) -> Str
     return query
 
 
-def unique_messages(messages: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Messages without redelivered copies: a (partition, offset) seen within
-    ``redelivery_window`` of arrival time is dropped."""
-    return (messages.withWatermark("kafka_ts", redelivery_window)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEYS)
-            .select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
+def _append_unseen(spark: SparkSession, sink: str) -> Callable[[DataFrame, int], None]:
+    """Append a batch's messages that the table at ``sink`` lacks.
+
+    Only stored messages within the batch's offsets are read.  A batch that is
+    run again finds its own messages stored and adds nothing.
+    """
+    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        if first is None:
+            return
+        stored = spark.read.schema(schema).parquet(sink).where(F.col("kafka_offset").between(first, last))
+        (batch.select("kafka_partition", "kafka_offset", "kafka_ts", "value").dropDuplicates(MESSAGE_KEYS)
+         .join(stored.select(*MESSAGE_KEYS), MESSAGE_KEYS, "left_anti").write.mode("append").parquet(sink))
+    return write
 
 
 def session_stream(messages: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -65,9 +75,9 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 def run_message_dedupe(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True
                        ) -> StreamingQuery:
-    """Append the unique messages of a topic to a Parquet table (exactly once)."""
-    writer = (unique_messages(messages).writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    """Append the unique messages of a topic to a Parquet table, however late a copy or a new message comes."""
+    writer = (messages.writeStream.foreachBatch(_append_unseen(messages.sparkSession, sink))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, available_now)
 
 
@@ -172,7 +182,8 @@ def _date_list_job(spark: SparkSession, data_dir: str, job: str, per_device: boo
     from dimweave.session import default_target, use_utc
     use_utc(spark)
     root = target or default_target(spark, job, data_dir)
-    events = table_stream(spark, data_dir, "web_events", file_glob="web_events.parquet")
+    # A pattern reads the table whether it is one file or a folder of part files.
+    events = table_stream(spark, f"{data_dir}/web_events.parque[t]", "web_events")
     run_date_list_stream(spark, events, f"{root}/table", f"{root}/checkpoint", per_device=per_device)
     schema = USER_DEVICES_CUMULATED if per_device else HOSTS_CUMULATED
     return VersionedTable(spark, f"{root}/table", schema).read()

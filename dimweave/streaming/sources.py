@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dimweave.sources.schemas import INPUTS
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+                 ) -> DataFrame:
     """Stream the Parquet files of input ``name`` from ``folder`` with its declared schema.
 
-    ``file_glob`` picks files inside a folder shared with other tables (for
-    example ``web_events.parquet``); new files are picked up as they appear.
+    ``folder`` may be a path pattern; new files are picked up as they appear.
     """
     reader = spark.readStream.schema(INPUTS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
