@@ -19,7 +19,7 @@ from dimweave.operators.lookups import broadcast_if_small
 # N-grams are hashed to this many features, which bounds the model.
 FEATURES = 1 << 18
 # Labelled rows on which the linear model is fitted; the log-count ratios use all.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 6_000
 # Features of fewer labelled documents than this say nothing about a class.
 LEAST_DOCS = 5
 # Distinct tokens whose hash a task remembers.
@@ -128,7 +128,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     if not n_bad or not n_good:
         share = (n_good + 1) / (n_good + n_bad + 2)
         return Model(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
-    table, ratios = table[(table.feature >= 0) & (table.good + table.bad >= LEAST_DOCS)], np.zeros(FEATURES)
+    table, ratios = table[(table.feature >= 0) & (table.good + table.bad >= LEAST_DOCS)], np.zeros(FEATURES, np.float32)
     good, bad = (table.good + 1) / (n_good + 2), (table.bad + 1) / (n_bad + 2)
     ratios[table.feature] = np.log(good / bad)
 
