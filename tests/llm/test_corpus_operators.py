@@ -162,10 +162,11 @@ def test_quality_on_held_out_labels(spark, sf001):
 def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     line = "Subscribe to our letter for more stories like this one about rivers and lakes every week"
     rows = [(2, f"{line} 12.\nshort line\nOwn words that no other text in here has at all."), (1, f"{line.upper()}!\nshort line"),
-            (3, line.replace("rivers and", "rivers, and")), (None, line), (4, None)]
+            (3, line.replace("rivers and", "rivers, and")), (None, line), (4, None),
+            (5, "ab " * 20_000), (6, "ab " * 20_000 + "cd")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.dropped_lines for r in line_dedup.mark_duplicate_lines(docs).collect()}
-    assert got == {1: [], 2: [0], 3: [0], None: [], 4: []}
+    assert got == {1: [], 2: [0], 3: [0], None: [], 4: [], 5: [], 6: [0]}
     assert line_dedup.mark_duplicate_lines(nothing).count() == 0
 
 
