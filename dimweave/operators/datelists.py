@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.dates import datelist_int
@@ -71,18 +71,28 @@ def active_counts(table: DataFrame, keys: Sequence[str], list_col: str, start: s
     """Per day D in [start, end): how many keys were active on D and within the
     last n days for each n of ``windows`` (``active_<n>d`` columns).
 
-    Each stored date covers the days it counts for (d .. d + n - 1); a key is
-    counted once per day however many of its dates fall in the window.  Work
-    grows with keys x active days x the longest window, never with pairs of keys.
+    ``table`` has one row per key.  Each stored date covers the days from itself
+    to n - 1 days later or to the key's next date, so a key's spans never
+    overlap.  Spans add 1 where they begin and take 1 away after they end; those
+    changes are summed by day in each task, and only they are shuffled.  Days
+    without an active key are left out.
     """
-    first, last = F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)
-    longest = max(windows)
-    dated = table.select(*keys, F.explode(list_col).alias("_d")) \
-        .where((F.col("_d") <= last) & (F.col("_d") > F.date_sub(first, longest)))
-    covered = dated.select(*keys, "_d", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_lag")) \
-        .select(*keys, F.date_add("_d", F.col("_lag")).alias("day"), "_lag") \
-        .where((F.col("day") >= first) & (F.col("day") <= last))
-    # Per key and day, the most recent activity (smallest lag) decides every window.
-    nearest = covered.groupBy(*keys, "day").agg(F.min("_lag").alias("_lag"))
-    return nearest.groupBy("day").agg(
-        *[F.count_if(F.col("_lag") < n).alias(f"active_{n}d") for n in windows])
+    first, stop = F.lit(start).cast("date"), F.lit(end).cast("date")
+    dates = F.col(list_col)
+    spans = table.select(F.explode(F.transform(dates, lambda d, i: F.struct(
+        d.alias("d"), F.get(dates, i + 1).alias("next")))).alias("_s")).select("_s.*")
+    changes = []
+    for n in windows:
+        begin = F.greatest(F.col("d"), first)
+        after = F.least(F.date_add("d", n), F.col("next"), stop)  # least() skips a missing next date
+        for day, change in ((begin, 1), (after, -1)):
+            changes.append(F.struct(day.alias("day"), *(
+                F.when(begin < after, F.lit(change if m == n else 0)).otherwise(0).alias(f"_c{m}") for m in windows)))
+    by_day = (spans.select(F.explode(F.array(*changes)).alias("_x")).select("_x.*")
+              .groupBy("day").agg(*[F.sum(f"_c{n}").alias(f"_c{n}") for n in windows]))
+    calendar = table.sparkSession.range(1).select(F.explode(F.sequence(first, F.date_sub(stop, 1))).alias("day"))
+    # One row per day of the range, so one ordered task is cheap.
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = calendar.join(by_day, "day", "left").select(
+        "day", *[F.coalesce(F.sum(f"_c{n}").over(upto), F.lit(0)).alias(f"active_{n}d") for n in windows])
+    return totals.where(F.col(f"active_{max(windows)}d") > 0)

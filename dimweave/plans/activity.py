@@ -28,7 +28,7 @@ from dimweave.operators.tables import count_checks
 from dimweave.session import default_target, use_utc
 from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 from dimweave.sources.storage import VersionedTable, write_version
-from dimweave.sources.tables import read_in_stored_order, read_input
+from dimweave.sources.tables import FILE_COL, POS_COL, read_in_stored_order, read_input
 
 RANGE_START = "2023-01-01"
 RANGE_END = "2023-03-01"
@@ -121,20 +121,21 @@ def quality_report(events_in_order: DataFrame) -> DataFrame:
     its time is more than an hour before the latest time stored before it.
     """
     typed = typed_events(events_in_order)
-    with_max = running_max_before(typed, "event_ts", "_latest_before")
+    # Only places and times are sorted; the other counts need one pass without a shuffle of rows.
+    with_max = running_max_before(typed.select(FILE_COL, POS_COL, "event_ts"), "event_ts", "_latest_before")
     late = F.col("event_ts") < F.col("_latest_before") - F.expr(f"INTERVAL {LATE_AFTER}")
-    counts = count_checks(with_max, {
+    late_rows = count_checks(with_max, {"late_row": F.count_if(F.coalesce(late, F.lit(False)))})
+    counts = count_checks(typed, {
         "null_user_id": F.count_if(F.col("user_id").isNull()),
         "null_device_id": F.count_if(F.col("device_id").isNull()),
         "null_host": F.count_if(F.col("host").isNull()),
         "null_url": F.count_if(F.col("url").isNull()),
         "null_event_time": F.count_if(F.col("event_time").isNull()),
         "invalid_event_time": F.count_if(F.col("event_time").isNotNull() & F.col("event_ts").isNull()),
-        "late_row": F.count_if(F.coalesce(late, F.lit(False))),
     })
     repeated = count_checks(events_in_order.groupBy(*RAW_COLUMNS).count(),
                             {"repeated_row": F.coalesce(F.sum(F.col("count") - 1), F.lit(0))})
-    return counts.unionByName(repeated)
+    return counts.unionByName(late_rows).unionByName(repeated)
 
 
 def user_device_activity(events: DataFrame) -> DataFrame:
