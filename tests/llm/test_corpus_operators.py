@@ -170,6 +170,23 @@ def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     assert line_dedup.mark_duplicate_lines(nothing).count() == 0
 
 
+def test_lines_with_replaced_words_by_brute_force(spark):
+    """Each line comes again with up to a fifth of its words replaced; the edit distance says which are near."""
+    rng, rows = random.Random(8), []
+    for n in [5, 6, 7, 8, 10, 12, 15, 17, 20, 30, 45, 80] * 12:
+        line = words(rng.random(), n).rstrip(".").split()
+        changed = list(line)
+        for at in rng.sample(range(n), rng.randint(1, max(1, n // 5))):
+            changed[at] = words(rng.random(), 1).rstrip(".")
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = docs.alias("x").join(docs.alias("y"), F.expr("x.doc_id < y.doc_id"))
+    near = pairs.where("levenshtein(x.text, y.text) <= floor(greatest(length(x.text), length(y.text)) * 0.2)")
+    expected = {r[0] for r in near.select("y.doc_id").collect()}
+    got = {r.doc_id for r in line_dedup.duplicate_lines(docs).collect()}
+    assert len(expected) > 100 and got <= expected and len(got) >= 0.97 * len(expected)
+
+
 def test_pipeline_runs_over_documents(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert 50 < pieces.select("doc_id").distinct().count() <= 200
