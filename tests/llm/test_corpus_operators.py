@@ -187,6 +187,14 @@ def test_lines_with_replaced_words_by_brute_force(spark):
     assert len(expected) > 100 and got <= expected and len(got) >= 0.97 * len(expected)
 
 
+def test_repeated_lines_of_few_words(spark):
+    chinese, thai = "版权所有未经许可不得转载本网站的任何内容或图片", "สงวนลิขสิทธิ์ห้ามทำซ้ำเนื้อหาส่วนใดส่วนหนึ่งของเว็บไซต์นี้"
+    rows = [(1, f"{chinese}\n{thai}\nAll rights reserved.\nRead on\n目录"),
+            (2, f"目录\nRead on\nAll rights reserved.\n{thai}\n{chinese}"), (3, chinese.replace("图片", "文章"))]
+    got = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(2, 2), (2, 3), (2, 4), (3, 0)]
+
+
 def test_pipeline_runs_over_documents(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert 50 < pieces.select("doc_id").distinct().count() <= 200
