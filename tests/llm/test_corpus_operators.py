@@ -195,6 +195,13 @@ def test_repeated_lines_of_few_words(spark):
     assert sorted(map(tuple, got)) == [(2, 2), (2, 3), (2, 4), (3, 0)]
 
 
+def test_simhash_counts_every_word_of_a_long_line(spark):
+    line = words(11, 20_000)
+    lines = spark.createDataFrame([(1, line), (2, f"another {line}")], "id long, text string")
+    a, b = ((r.simhash0, r.simhash1) for r in line_dedup.simhashes(lines).collect())
+    assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a, b)) <= 4
+
+
 def test_pipeline_runs_over_documents(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert 50 < pieces.select("doc_id").distinct().count() <= 200
