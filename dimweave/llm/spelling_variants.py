@@ -80,10 +80,10 @@ def _signed(words: DataFrame) -> DataFrame:
     return words.mapInArrow(run, "word string, n long, same array<long>, longer array<long>, shorter array<long>")
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of ``words`` (``word``, ``n``) one inserted, deleted or replaced code point apart, in both
     directions: ``word``, ``other`` and ``other_n``."""
-    signed = _signed(words)
+    signed = scratch.save(_signed(words))
 
     def side(keys: str, name: str) -> DataFrame:
         return signed.select(F.explode(keys).alias("key"), F.struct("word", "n").alias(name))
@@ -123,7 +123,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", least_letters: in
     scratch = Scratch(docs.sparkSession, "spelling-variants")
     counts = word_counts(docs, text_col)
     words = scratch.save(counts.where((F.col("n") >= least_count) & (F.length("word") >= least_letters)))
-    best = near_words(words).groupBy("word").agg(
+    best = near_words(words, scratch).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
     ranked = scratch.save(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
