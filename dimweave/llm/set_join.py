@@ -50,7 +50,7 @@ def _class_keys(items: np.ndarray, size_class: int, percent: int) -> list[np.nda
     for cut in range(3):
         if cut:
             items = np.sort(_mixed(items, 1))
-        ends = np.searchsorted(items >> np.uint64(32), -(-(np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks)))
+        ends = np.searchsorted(items >> np.uint64(32), (np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(items, 2), dtype=np.uint64)])
         number = np.arange(blocks, dtype=np.uint64) + np.uint64((cut * 256 + size_class) << 40)
         keys = _mixed(_mixed(sums[ends[1:]] - sums[ends[:-1]], 3) + number)
