@@ -4,9 +4,10 @@ Raw web events carry their time as text (see ``functions.dates``); rows whose
 time cannot be read have no event date and count nowhere but in the quality
 report and the quarantine.  Hosts are kept exactly as stored, case included.
 
-Stateful tables are loaded in steps (a split date, or one day at a time) and
-each step writes a new version, so a stopped backfill resumes after the last
-logged step.  ``updated_at`` records the logical time of the load that last
+Stateful tables are loaded in steps (a split date, or one day at a time).  The
+split loads write a new version per step; the daily loads write one piece per day
+(see ``sources.pieces``), so a stopped backfill resumes after the last published
+day and events added to a loaded day are taken in by the next run.  ``updated_at`` records the logical time of the load that last
 changed a row: the end (next midnight, UTC) of the latest event day in that
 load, unless the caller passes ``loaded_at``.  That keeps reruns
 reproducible and makes "a newer load" well defined.
@@ -15,6 +16,7 @@ reproducible and makes "a newer load" well defined.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,9 @@ from dimweave.operators.monthly import merge_days, monthly_totals
 from dimweave.operators.ordered import running_max_before
 from dimweave.operators.tables import count_checks
 from dimweave.session import default_target, use_utc
-from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
+from dimweave.sources.schemas import (HOST_ACTIVITY_REDUCED, HOST_DAYS, HOST_SKETCHES, HOSTS_CUMULATED,
+                                       USER_DEVICES_CUMULATED)
+from dimweave.sources.pieces import PieceStore, PieceTable, latest_rows
 from dimweave.sources.storage import VersionedTable, write_version
 from dimweave.sources.tables import FILE_COL, POS_COL, read_in_stored_order, read_input
 
@@ -72,9 +76,13 @@ def dated_between(events: DataFrame, start: str | None, end: str | None) -> Data
 
 def host_daily_metrics(events: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Hits and distinct non-null visitors per stored host and day in [start, end)."""
-    rows = dated_between(events, start, end).where(F.col("host").isNotNull())
-    return rows.groupBy("host", "event_date").agg(F.count("*").alias("hits"),
-                                                  F.count_distinct("user_id").alias("unique_visitors"))
+    return host_metrics_of(dated_between(events, start, end))
+
+
+def host_metrics_of(events: DataFrame) -> DataFrame:
+    """Hits and distinct non-null visitors per stored host and day of dated events."""
+    return (events.where(F.col("host").isNotNull()).groupBy("host", "event_date")
+            .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("unique_visitors")))
 
 
 def host_daily_sketches(events: DataFrame, start: str = RANGE_START, end: str = RANGE_END,
@@ -267,6 +275,30 @@ def _split_load(spark, data_dir, job, keys, list_col, schema, project, split, ta
     return table.read()
 
 
+def host_sketches() -> PieceTable:
+    """Exact hits and a mergeable distinct-visitor sketch per host and day."""
+    return PieceTable("host_daily_sketches", HOST_SKETCHES, HOST_SKETCHES, latest_rows(["host", "event_date"]),
+                      compared=("host", "event_date", "hits"))
+
+
+def visitors_between(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Hits and estimated distinct visitors per host over the days of [start, end), from daily sketches alone."""
+    days = sketches.where((F.col("event_date") >= F.lit(start).cast("date")) & (F.col("event_date") < F.lit(end).cast("date")))
+    return days.groupBy("host").agg(
+        F.sum("hits").alias("hits"), F.hll_sketch_estimate(F.hll_union_agg("visitors_sketch")).alias("approx_unique_visitors"))
+
+
+def host_daily_sketch_merge_job(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END,
+                                target: str | None = None) -> DataFrame:
+    """Store one visitor sketch per host and day, then answer [start, end) from the stored sketches."""
+    events = _events(spark, data_dir)
+    store = PieceStore(spark, target or default_target(spark, "host_daily_sketches", data_dir))
+    dates = dated_between(events, None, None).select(F.col("event_date").cast("string")).distinct().orderBy("event_date")
+    sketches = store.load(host_sketches(), lambda days: host_daily_sketches(_dated_on(events, days), None, None),
+                          F.col("event_date"), [r[0] for r in dates.collect()])
+    return visitors_between(sketches, start, end)
+
+
 def user_devices_cumulated_load_job(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE,
                                     target: str | None = None, state_buckets: int | None = None) -> DataFrame:
     """Load events dated before ``split``, then merge the rest as a second batch
@@ -314,10 +346,57 @@ def device_activity_rollup_job(spark: SparkSession, data_dir: str, start: str =
                          F.col("active_7d").alias("weekly_active"), F.col("active_28d").alias("monthly_active"))
 
 
+def _dated_on(events: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Typed events of the given days (ISO dates), pruned to their range first."""
+    after = dt.date.fromisoformat(max(days)) + dt.timedelta(days=1)
+    return dated_between(events, min(days), after.isoformat()).where(F.col("event_date").cast("string").isin(list(days)))
+
+
+def _date_lists(name: str, keys: list[str], list_col: str, schema: str) -> PieceTable:
+    loaded_at = end_of_day(F.array_max("_new_dates"))
+    return PieceTable(name, schema, ", ".join(f"{k} string" for k in keys) + ", event_date date",
+                      lambda base, activity: cumulate_dates(base, activity, keys, list_col, loaded_at))
+
+
+def user_device_lists() -> PieceTable:
+    """Date lists per user and device, loaded from the pairs active on each day."""
+    return _date_lists("user_devices_cumulated", USER_DEVICE_KEYS, "device_activity_datelist", USER_DEVICES_CUMULATED)
+
+
+def host_lists() -> PieceTable:
+    """Date lists per host, loaded from the hosts active on each day."""
+    return _date_lists("hosts_cumulated", HOST_KEYS, "host_activity_datelist", HOSTS_CUMULATED)
+
+
+def host_days(name: str = "host_activity_reduced") -> PieceTable:
+    """Daily host metrics, of which the monthly arrays are made when read."""
+    return PieceTable(name, HOST_DAYS, HOST_DAYS, latest_rows(["host", "event_date"]))
+
+
+def present_activity(activity: DataFrame) -> DataFrame:
+    """Distinct activity rows without a missing key."""
+    return activity.dropna().distinct()
+
+
+def monthly_arrays(days: DataFrame, align: str = "day") -> DataFrame:
+    """Monthly host arrays of daily host metrics."""
+    empty = days.sparkSession.createDataFrame([], HOST_ACTIVITY_REDUCED)
+    return merge_days(empty, days, HOST_KEYS, MONTHLY_ARRAYS, align).select(*empty.columns)
+
+
+def iso_days(start: str, end: str) -> list[str]:
+    """The days of [start, end) as ISO dates."""
+    return [d.isoformat() for d in _days(start, end, None)]
+
+
 def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start, end, target, state_buckets):
     events = _events(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, job, data_dir, start, end, state_buckets), schema,
-                           bucket_by=keys if state_buckets else None, buckets=state_buckets or 0)
+    root = target or default_target(spark, job, data_dir, start, end, state_buckets)
+    if not state_buckets:
+        return PieceStore(spark, root).load(_date_lists(job, keys, list_col, schema),
+                                            lambda days: present_activity(project(_dated_on(events, days))),
+                                            F.col("event_date"), iso_days(start, end))
+    table = VersionedTable(spark, root, schema, bucket_by=keys, buckets=state_buckets)
     days = _days(start, end, table.last_step())
     if not days:
         return table.read()
@@ -332,10 +411,10 @@ def _daily_backfill(spark, data_dir, job, keys, list_col, schema, project, start
 def user_devices_daily_backfill_job(spark: SparkSession, data_dir: str, start: str = RANGE_START,
                                     end: str = RANGE_END, target: str | None = None,
                                     state_buckets: int | None = None) -> DataFrame:
-    """Build the user-device date lists one event day at a time, resumably.
+    """Build the user-device date lists from one piece per event day, resumably.
 
-    With ``state_buckets`` each stored version is bucketed by the key, so a
-    day's merge shuffles only that day's activity, not the whole table.
+    With ``state_buckets`` whole versions are stored instead, bucketed by the key, so
+    a day's merge shuffles only that day's activity; loaded days are then final.
     """
     return _daily_backfill(spark, data_dir, "user_devices_daily_backfill", USER_DEVICE_KEYS,
                            "device_activity_datelist", USER_DEVICES_CUMULATED, user_device_activity,
@@ -354,18 +433,9 @@ def hosts_cumulated_daily_backfill_job(spark: SparkSession, data_dir: str, start
 
 def _monthly_load(spark, data_dir, job, align, start, end, target):
     events = _events(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, job, data_dir, start, end, align),
-                           HOST_ACTIVITY_REDUCED)
-    days = _days(start, end, table.last_step())
-    if not days:
-        return table.read()
-    staged = _staged(spark, table, host_daily_metrics(events, days[0].isoformat(), end))
-    for day in days:
-        values = staged.where(F.col("event_date") == F.lit(day))
-        changed = merge_days(table.read(), values, HOST_KEYS, MONTHLY_ARRAYS, align,
-                             months=[day.replace(day=1)])
-        table.commit_partitions(changed, day.isoformat(), "month_start")
-    return table.read().select("month_start", "host", "hit_array", "unique_visitors_array", "updated_at")
+    store = PieceStore(spark, target or default_target(spark, job, data_dir, start, end, align))
+    days = store.load(host_days(), lambda days: host_metrics_of(_dated_on(events, days)), F.col("event_date"), iso_days(start, end))
+    return monthly_arrays(days, align)
 
 
 def host_activity_reduced_load_job(spark: SparkSession, data_dir: str, start: str = RANGE_START,

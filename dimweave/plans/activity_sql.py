@@ -152,3 +152,41 @@ SELECT day AS activity_date,
        count(DISTINCT (user_id, device_id)) FILTER (WHERE d > day - 28 AND d <= day) AS monthly_active
 FROM days JOIN e ON e.d <= days.day AND e.d > days.day - 28
 GROUP BY day"""
+
+WEB_ACTIVITY_JOB = f"""
+{_DAILY}
+SELECT 'host_daily_metrics' AS table_name, (SELECT count(*) FROM daily) AS output_rows
+UNION ALL SELECT 'user_devices_cumulated', (SELECT count(*) FROM ({USER_DEVICES_DAILY_BACKFILL}))
+UNION ALL SELECT 'hosts_cumulated', (SELECT count(*) FROM ({HOSTS_CUMULATED_DAILY_BACKFILL}))
+UNION ALL SELECT 'host_activity_reduced', (SELECT count(*) FROM ({HOST_ACTIVITY_REDUCED_LOAD}))
+UNION ALL SELECT 'rejected_events', (SELECT count(*) FROM ev WHERE ts IS NULL)"""
+
+_USER_DAYS = f"""
+WITH {_DATED},
+active AS (SELECT DISTINCT user_id, d FROM dated WHERE user_id IS NOT NULL AND device_id IS NOT NULL),
+cal AS (SELECT CAST(day AS DATE) AS day FROM generate_series(DATE '2023-01-01', DATE '2023-02-28', INTERVAL 1 DAY) t(day))"""
+
+USER_GROWTH_ACCOUNTING = f"""
+{_USER_DAYS},
+firsts AS (SELECT user_id, min(d) AS first_d FROM active GROUP BY user_id),
+states AS (
+  SELECT day, first_d, t.d IS NOT NULL AS today, y.d IS NOT NULL AS yesterday
+  FROM cal JOIN firsts ON first_d <= day
+  LEFT JOIN active t ON t.user_id = firsts.user_id AND t.d = day
+  LEFT JOIN active y ON y.user_id = firsts.user_id AND y.d = day - 1)
+SELECT day AS event_date, count(*) FILTER (WHERE first_d = day) AS new_users,
+       count(*) FILTER (WHERE today AND yesterday) AS retained_users,
+       count(*) FILTER (WHERE today AND NOT yesterday AND first_d < day) AS resurrected_users,
+       count(*) FILTER (WHERE NOT today AND yesterday) AS churned_users,
+       count(*) FILTER (WHERE first_d IS NOT NULL AND NOT today AND NOT yesterday) AS stale_users
+FROM cal LEFT JOIN states USING (day) GROUP BY day"""
+
+USER_RETENTION_COHORTS = f"""
+{_USER_DAYS},
+firsts AS (SELECT user_id, min(d) AS cohort_date FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM firsts GROUP BY cohort_date),
+seen AS (SELECT cohort_date, d AS day, count(*) AS n FROM active JOIN firsts USING (user_id) GROUP BY ALL)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_since_first, cohort_users,
+       coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS retention
+FROM sizes JOIN cal ON day >= cohort_date LEFT JOIN seen USING (cohort_date, day)
+WHERE cohort_date >= DATE '2023-01-01'"""

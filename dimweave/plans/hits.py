@@ -41,18 +41,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decode(unique: DataFrame) -> DataFrame:
     """Decode messages that are already free of redelivered copies."""
-    # Read as the only element of an array, so that anything after the object,
-    # another object included, makes the text invalid.
-    records = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<struct<{_HIT_FIELDS}>>",
-                          {"allowSingleQuotes": "false"})
-    record = F.when((F.size(records) == 1) & F.json_object_keys(F.col("value")).isNotNull(), records[0])
-    is_object = record.isNotNull()
-    decoded = unique.select(*MESSAGE_KEYS, "kafka_ts", "value", is_object.alias("_is_object"), record.alias("r"))
-    with_ts = decoded.select("*", F.when(F.col("_is_object"), hit_timestamp(F.col("r.event_time")))
-                             .alias("event_timestamp"))
-    return with_ts.withColumn(
-        "reason", F.when(~F.col("_is_object"), F.lit("bad_json"))
-        .when(F.col("event_timestamp").isNull(), F.lit("bad_time")))
+    # Read as the first of two array elements, so that anything after the object, a
+    # closing bracket included, makes the text invalid.  The second holds a hash of
+    # the message, which the message itself cannot hold.
+    check = F.xxhash64("value").cast("string")
+    records = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"ip":"'), check, F.lit('"}]')),
+                          f"array<struct<{_HIT_FIELDS}>>", {"allowSingleQuotes": "false"})
+    # Exploding arrays of one element keeps Spark from repeating the parse in every later use of the fields.
+    parsed = unique.select(*MESSAGE_KEYS, "kafka_ts", "value", F.explode(F.array(records)).alias("_records"))
+    whole = (F.size("_records") == 2) & (F.col("_records")[1]["ip"] == check) & F.json_object_keys("value").isNotNull()
+    record = F.when(whole, F.col("_records")[0])
+    decoded = parsed.select(*MESSAGE_KEYS, "kafka_ts", "value", F.explode(F.array(record)).alias("r"))
+    with_ts = decoded.select("*", F.explode(F.array(hit_timestamp(F.col("r.event_time")))).alias("event_timestamp"))
+    return with_ts.withColumn("reason", F.when(F.col("r").isNull(), F.lit("bad_json"))
+                              .when(F.col("event_timestamp").isNull(), F.lit("bad_time")))
 
 
 def accepted_hits(decoded: DataFrame) -> DataFrame:

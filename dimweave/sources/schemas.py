@@ -71,6 +71,10 @@ USER_DEVICES_CUMULATED = ("user_id string, device_id string, device_activity_dat
 
 HOSTS_CUMULATED = "host string, host_activity_datelist array<date>, datelist_int array<int>, updated_at timestamp"
 
+HOST_DAYS = "host string, event_date date, hits bigint, unique_visitors bigint"
+
+HOST_SKETCHES = "host string, event_date date, hits bigint, visitors_sketch binary"
+
 HOST_ACTIVITY_REDUCED = ("month_start date, host string, hit_array array<int>, "
                          "unique_visitors_array array<int>, updated_at timestamp")
 

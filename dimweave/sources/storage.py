@@ -10,8 +10,7 @@ that resumes starts after the last logged step.
 
 Within one run the table alternates between two folders that the run made
 itself, so storage stays at two copies however many steps a backfill has.
-Monthly tables partitioned by ``month_start`` can instead rewrite only the
-partitions a step touched.
+Tables that grow by small loads are kept as pieces instead (``sources.pieces``).
 """
 
 from __future__ import annotations
@@ -84,8 +83,7 @@ class VersionedTable:
         if self.bucket_by:
             return self.spark.table(self._declare(latest["folder"]))
         stored = self.spark.read.schema(self.schema).parquet(latest["folder"])
-        # Partition columns come back last; restore the declared order.
-        return stored.select(*self.spark.createDataFrame([], self.schema).columns)
+        return stored
 
     def _table_name(self, folder: str) -> str:
         database = "dimweave_state"
@@ -109,7 +107,7 @@ class VersionedTable:
         row.write.mode("append").json(self.progress_dir)
         self._latest = {"seq": seq, "step": str(step), "folder": folder}
 
-    def commit(self, df: DataFrame, step: str, partition_by: str | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, step: str) -> DataFrame:
         """Write ``df`` as the complete next version and log ``step`` as done."""
         latest = self.latest()
         folder = f"{self.root}/{self.run}-{self._next_slot}"
@@ -117,8 +115,6 @@ class VersionedTable:
             self._next_slot ^= 1
             folder = f"{self.root}/{self.run}-{self._next_slot}"
         writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
         if self.bucket_by:
             # The run's own slot is replaced as a whole, as a bucketed table.
             (writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
@@ -130,30 +126,6 @@ class VersionedTable:
         self._log(step, folder)
         return self.read()
 
-    def commit_partitions(self, changed: DataFrame, step: str, partition_by: str) -> DataFrame:
-        """Write only the partitions present in ``changed``; keep the others.
-
-        ``changed`` must hold the complete new content of every partition it
-        touches.  The first commit of a run copies the untouched partitions into
-        a folder of the run; later commits overwrite touched partitions in place
-        with one dynamic-overwrite write.
-        """
-        latest = self.latest()
-        folder = f"{self.root}/{self.run}-p"
-        if latest is None or latest["folder"] != folder:
-            touched = changed.select(partition_by).distinct()
-            kept = self.read().join(touched, partition_by, "left_anti")
-            full = kept.unionByName(changed)
-            full.write.mode("overwrite").partitionBy(partition_by).parquet(folder)
-        else:
-            # Dynamic overwrite replaces the touched partitions only when the job
-            # commits, after every task has read the rows it merges, so the new
-            # content may be computed from the partitions it replaces.
-            (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition_by).parquet(folder))
-        self._log(step, folder)
-        return self.read()
-
 
 def write_version(spark: SparkSession, root: str, df: DataFrame, step: str = "written") -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return it.

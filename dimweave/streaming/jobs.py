@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimweave.operators.datelists import cumulate_dates
-from dimweave.operators.monthly import merge_days
-from dimweave.plans.activity import (HOST_KEYS, MONTHLY_ARRAYS, USER_DEVICE_KEYS, host_activity,
-                                     latest_load_time, typed_events, user_device_activity)
+from dimweave.plans.activity import (HOST_KEYS, USER_DEVICE_KEYS, host_activity, host_days, latest_load_time,
+                                     monthly_arrays, typed_events, user_device_activity)
 from dimweave.plans.hits import MESSAGE_KEYS, accepted_hits, decode
-from dimweave.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
+from dimweave.sources.pieces import PieceStore
+from dimweave.sources.schemas import HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 from dimweave.sources.storage import VersionedTable
 from dimweave.streaming.sources import table_stream
 
@@ -128,15 +128,11 @@ def run_daily_host_metrics(events: DataFrame, sink: str, checkpoint: str, availa
     return _start(writer, available_now)
 
 
-def _merge_writer(table: VersionedTable, merge: Callable[[DataFrame, DataFrame], DataFrame | None],
-                  partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
+def _merge_writer(table: VersionedTable, merge: Callable[[DataFrame, DataFrame], DataFrame | None]
+                  ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         merged = merge(table.read(), batch)
-        if merged is None:
-            return
-        if partition_by:
-            table.commit_partitions(merged, f"batch {batch_id}", partition_by)
-        else:
+        if merged is not None:
             table.commit(merged, f"batch {batch_id}")
     return write
 
@@ -162,16 +158,21 @@ def run_date_list_stream(spark: SparkSession, events: DataFrame, table_root: str
 
 def run_monthly_stream(spark: SparkSession, daily_rows: DataFrame, table_root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Write each emitted (host, day) row into its month's day slot; only the
-    touched months are rewritten, and a replayed batch changes nothing."""
-    table = VersionedTable(spark, table_root, HOST_ACTIVITY_REDUCED)
+    """Add each batch of emitted (host, day) rows to the table of monthly arrays as a piece
+    of its own; a replayed batch replaces its piece."""
+    store = PieceStore(spark, table_root)
 
-    def merge(state: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_days(state, batch, HOST_KEYS, MONTHLY_ARRAYS, "day")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        step = f"batch-{batch_id}"
+        store.publish(store.stage(host_days(), batch, F.lit(step), [step]))
+        store.compact(host_days())
 
-    writer = (daily_rows.writeStream.foreachBatch(_merge_writer(table, merge, "month_start"))
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    return _start(daily_rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def monthly_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The monthly arrays that ``run_monthly_stream`` keeps under ``table_root``."""
+    return monthly_arrays(PieceStore(spark, table_root).read(host_days()))
 
 
 # ---------------------------------------------------------------------------

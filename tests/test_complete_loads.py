@@ -41,7 +41,7 @@ def test_messages_that_arrive_late_are_kept_and_copies_are_not(spark, scratch_di
     assert sorted(r.value for r in spark.read.parquet(sink).collect()) == ["x", "y", "z"]
 
 
-@pytest.mark.parametrize("value", ['{"ip": "1"} x', '{"ip": "1"}{"ip": "2"}', "{'ip': '1'}", '{"ip": "a\tb"}', "3", None])
+@pytest.mark.parametrize("value", ['{"ip": "1"} x', '{"ip": "1"}]', '{"ip": "1"}] x', '{"ip": "1"}, {"ip": "1"}', '{"ip": "1"}{"ip": "2"}', "{'ip': '1'}", '{"ip": "a\tb"}', "3", None])
 def test_text_that_is_no_json_object_is_rejected(spark, value):  # values made up for the test
     row = spark.createDataFrame([(0, 1, None, value)], MESSAGE)
     assert hits.decode_messages(row).first().reason == "bad_json"
