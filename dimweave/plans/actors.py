@@ -5,13 +5,15 @@ actor id: the credits are collected once per actor, sorted newest first, and
 the quality class is computed from the elements of the latest year, so the
 input is scanned once and never joined back to itself.
 
-Stored state is kept in ``VersionedTable`` folders; the yearly load
-(``actors_yearly_upsert``) and the resumable backfill keep each stored actor's
-name while replacing films, class and activity.
+Stored state keeps each actor's first name while films, class and activity
+follow later years: ``actors_yearly_upsert`` merges a snapshot into a
+``VersionedTable``, the resumable backfill adds one piece per film year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,7 +21,8 @@ from pyspark.sql.window import Window
 from dimweave.functions.metrics import quality_class, rating_tenths
 from dimweave.operators.tables import count_checks, reject_duplicate_keys, upsert
 from dimweave.session import default_target, use_utc
-from dimweave.sources.schemas import ACTORS
+from dimweave.sources.pieces import PieceStore, PieceTable, latest_rows
+from dimweave.sources.schemas import ACTOR_YEARS, ACTORS
 from dimweave.sources.storage import VersionedTable, write_version
 from dimweave.sources.tables import read_input
 
@@ -252,30 +255,57 @@ def load_year_incrementally(state: DataFrame, films: DataFrame, year: int) -> Da
     )
 
 
+def actor_years() -> PieceTable:
+    """Credits of each actor and year, of which the actors table through any year is made when read."""
+    return PieceTable("actors", ACTOR_YEARS, ACTOR_YEARS, latest_rows(["actor_id", "year"]), compared=("year", "credits"))
+
+
+def yearly_credits(films: DataFrame, years: Sequence[str]) -> DataFrame:
+    """One row per actor credited in one of ``years``: name, films and class that the year gives."""
+    wanted = films.where(F.col("actorid").isNotNull() & F.col("year").isin([int(y) for y in years]))
+    rows = (wanted.groupBy(F.col("actorid").alias("actor_id"), "year")
+            .agg(F.array_sort(F.collect_list(_credit_sort_key())).alias("c")))
+    return rows.select("actor_id", "year", F.col("c")[0]["actor"].alias("actor_name"), _film_elements(F.col("c")).cast(FILMS_TYPE).alias("films"),
+                       _quality_of(F.col("c")).alias("quality_class")
+                       ).withColumn("credits", F.xxhash64("actor_id", "actor_name", "films"))
+
+
+def actors_through(rows: DataFrame, year: int) -> DataFrame:
+    """The actors table after the load of ``year``: films newest first, class of the latest credited
+    year, and the name that the actor's first load stored."""
+    per_actor = rows.where(F.col("year") <= year).groupBy("actor_id").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("year")).alias("back"), "films", "quality_class", "actor_name"))).alias("y"))
+    return per_actor.select(F.element_at("y", -1)["actor_name"].alias("actor_name"), "actor_id",
+                            F.flatten(F.transform("y", lambda y: y["films"])).alias("films"),
+                            F.col("y")[0]["quality_class"].alias("quality_class"),
+                            (F.col("y")[0]["back"] == -year).alias("is_active"))
+
+
+def years_to_load(films: DataFrame, year: int) -> list[str]:
+    """The first film year through ``year``; none without credits."""
+    first = first_film_year(credited(films))
+    return [] if first is None else [str(y) for y in range(first, year + 1)]
+
+
+def refuse_earlier_year(store: PieceStore, table: PieceTable, year: int) -> None:
+    """Raise if the stored table already went past ``year``."""
+    done = max(map(int, store.loaded(table)), default=year)
+    if done > year:
+        raise ValueError(f"{store.root} already holds the table through {done}; choose another target for {year}")
+
+
 def actors_cumulative_backfill_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                                    target: str | None = None) -> DataFrame:
-    """Load the actors table one year at a time, from the first film year
-    through ``year``, writing the table after every year and resuming after
-    the last finished one."""
+    """Load the actors table through ``year``, each film year as a piece of its own.
+
+    Years already loaded are skipped unless their credits have changed, so a stopped
+    load goes on where it was and late credits are taken in.
+    """
     films = _films(spark, data_dir)
-    table = VersionedTable(spark, target or default_target(spark, "actors_cumulative_backfill", data_dir, year),
-                           ACTORS)
-    done = table.last_step()
-    start = int(done) + 1 if done is not None else first_film_year(films)
-    if done is not None and int(done) > year:
-        raise ValueError(f"{table.root} already holds the table through {done}; choose another target for {year}")
-    state = table.read()
-    if start > year:
-        return state
-    # One pass writes the remaining years' credits partitioned by year; each
-    # yearly step then reads a single partition.
-    staged = f"{table.root}/_staged/{table.run}"
-    credits = credited(films).where(F.col("year").between(start, year))
-    credits.write.partitionBy("year").parquet(staged)
-    by_year = spark.read.schema(credits.schema).parquet(staged)
-    for k in range(start, year + 1):
-        state = table.commit(load_year_incrementally(state, by_year, k), str(k))
-    return state
+    store = PieceStore(spark, target or default_target(spark, "actors_cumulative_backfill", data_dir, year))
+    refuse_earlier_year(store, actor_years(), year)
+    rows = store.load(actor_years(), lambda years: yearly_credits(films, years), F.col("year"), years_to_load(films, year))
+    return actors_through(rows, year)
 
 
 def actor_films_validate_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -17,16 +17,19 @@ same when a step is rerun.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dimweave.functions.metrics import quality_class, rating_tenths
 from dimweave.operators.tables import count_checks, surrogate_key, update_where
-from dimweave.plans.actors import (DEFAULT_YEAR, _films, actors_snapshot, first_film_year,
-                                   last_film_year, yearly_actor_states)
+from dimweave.plans.actors import (DEFAULT_YEAR, _credit_sort_key, _films, actors_snapshot, credited,
+                                   refuse_earlier_year, years_to_load)
 from dimweave.session import default_target
-from dimweave.sources.schemas import ACTORS_HISTORY
+from dimweave.sources.pieces import PieceStore, PieceTable
+from dimweave.sources.schemas import ACTOR_CHANGES, ACTORS_HISTORY
 from dimweave.sources.storage import VersionedTable
 
 TRACKED = ("quality_class", "is_active")
@@ -255,38 +258,54 @@ def actors_history_audit_job(spark: SparkSession, data_dir: str, year: int = 202
     return audit(actors_snapshot(_films(spark, data_dir), year), history)
 
 
+def actor_changes() -> PieceTable:
+    """Changes of class or activity per year, of which the version history is made when read."""
+    return PieceTable("actors_history", ACTOR_CHANGES, ACTOR_CHANGES, lambda base, rows: base.unionByName(rows))
+
+
+def changes_in(films: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Actors whose class or activity in the snapshot of one of ``years`` differs from the year before, or who are new.
+
+    A state can only change in a year with credits or in the first year without,
+    so those are the only years looked at.
+    """
+    per_year = (credited(films, max(map(int, years))).groupBy(F.col("actorid").alias("actor_id"), "year")
+                .agg(F.min(_credit_sort_key())["actor"].alias("actor_name"),
+                     quality_class(F.coalesce(F.sum(rating_tenths(F.col("rating"))), F.lit(0)), F.count("rating")).alias("quality_class")))
+    by_actor = Window.partitionBy("actor_id").orderBy("year")
+    ends = ~F.lead("year").over(by_actor).eqNullSafe(F.col("year") + 1)
+    states = per_year.withColumn("ends", ends).select(
+        "actor_id", "actor_name", "quality_class",
+        F.explode(F.when(F.col("ends"), F.array(F.struct("year", F.lit(True).alias("is_active")),
+                                                F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("is_active"))))
+                  .otherwise(F.array(F.struct("year", F.lit(True).alias("is_active"))))).alias("s")).select("*", "s.*")
+    before = F.lag(F.struct("quality_class", "is_active")).over(by_actor)
+    changed = states.withColumn("changed", ~before.eqNullSafe(F.struct("quality_class", "is_active")))
+    return changed.where(F.col("changed") & F.col("year").isin([int(y) for y in years])).select(
+        "actor_id", "year", "actor_name", "quality_class", "is_active")
+
+
+def history_through(changes: DataFrame, year: int) -> DataFrame:
+    """Type-2 history after the snapshot of ``year``: each change opens a version on the next
+    1 January, which ends the day before the actor's next one starts."""
+    start = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))
+    following = F.lead(start).over(Window.partitionBy("actor_id").orderBy("year"))
+    dated = changes.where(F.col("year") <= year).select("*", start.alias("start"), following.alias("next"))
+    return dated.select(_version(F.col("actor_id"), F.col("actor_name"), F.col("quality_class"), F.col("is_active"), F.col("start"),
+                                 F.date_sub("next", 1), F.col("next").isNull()).alias("v")).select("v.*")
+
+
 def actors_history_replay_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                               target: str | None = None) -> DataFrame:
-    """Build the whole history by applying every yearly snapshot in order.
+    """Build the whole history through the snapshot of ``year``, one piece of changes per year.
 
-    The per-year (name, class, activity) states of all actors are computed in
-    one pass and stored partitioned by year; each yearly step then reads one
-    partition, applies it and writes the history, resuming after the last
-    applied year.
+    Years already applied are skipped unless late credits have changed them; a stopped replay resumes.
     """
     films = _films(spark, data_dir)
-    root = target or default_target(spark, "actors_history_replay", data_dir, year)
-    table = VersionedTable(spark, root, ACTORS_HISTORY)
-    done = table.last_step()
-    first = first_film_year(films)
-    start = int(done) + 1 if done is not None else first
-    if done is not None and int(done) > year:
-        raise ValueError(f"{root} already holds the history through {done}; choose another target for {year}")
-    if start > year:
-        return table.read()
-    states_path = f"{root}/_yearly_states/{table.run}"
-    yearly = yearly_actor_states(films, max(year, last_film_year(films))).where(F.col("year") <= year)
-    yearly.write.partitionBy("year").parquet(states_path)
-    states = spark.read.schema(yearly.schema).parquet(states_path)
-    history = table.read()
-    for k in range(start, year + 1):
-        snap = states.where(F.col("year") == k).drop("year")
-        if k == first:
-            step = open_versions(snap, effective_after(k))
-        else:
-            step = apply_snapshot(history, snap, effective_after(k))
-        history = table.commit(step, str(k))
-    return history
+    store = PieceStore(spark, target or default_target(spark, "actors_history_replay", data_dir, year))
+    refuse_earlier_year(store, actor_changes(), year)
+    changes = store.load(actor_changes(), lambda years: changes_in(films, years), F.col("year"), years_to_load(films, year))
+    return history_through(changes, year)
 
 
 def actors_history_validate_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

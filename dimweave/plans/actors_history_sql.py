@@ -113,3 +113,15 @@ FROM h"""
 ACTOR_CLASS_TRANSITIONS_2021 = f"""
 SELECT year, from_class, to_class, count(*) AS actors FROM ({_TRANSITION_ROWS})
 GROUP BY ALL"""
+
+ACTOR_CREDITS_AS_OF_2021 = f"""
+WITH h AS ({_replayed(2021)})
+SELECT f.actorid AS actor_id, f.filmid, f.film, f.year, f.rating, h.quality_class AS prior_quality_class,
+       h.is_active AS prior_is_active, h.start_date AS version_start
+FROM actor_films f LEFT JOIN h ON h.actor_id = f.actorid AND h.start_date <= make_date(CAST(f.year AS BIGINT), 1, 1)
+     AND (h.end_date IS NULL OR h.end_date >= make_date(CAST(f.year AS BIGINT), 1, 1))"""
+
+ACTORS_WAREHOUSE_JOB_2021 = f"""
+SELECT 'actors' AS table_name, (SELECT count(*) FROM ({snapshot_sql(2021)})) AS output_rows
+UNION ALL SELECT 'actors_history', (SELECT count(*) FROM ({_replayed(2021)}))
+UNION ALL SELECT 'quarantined_credits', (SELECT count(*) FROM actor_films WHERE actorid IS NULL)"""

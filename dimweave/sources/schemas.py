@@ -63,6 +63,12 @@ ACTORS = ("actor_name string, actor_id string, "
           "films array<struct<film:string,votes:int,rating:decimal(3,1),filmid:string>>, "
           "quality_class string, is_active boolean")
 
+ACTOR_YEARS = ("actor_id string, year int, actor_name string, "
+               "films array<struct<film:string,votes:int,rating:decimal(3,1),filmid:string>>, "
+               "quality_class string, credits bigint")
+
+ACTOR_CHANGES = "actor_id string, year int, actor_name string, quality_class string, is_active boolean"
+
 ACTORS_HISTORY = ("actor_history_id string, actor_id string, actor_name string, quality_class string, "
                   "is_active boolean, start_date date, end_date date, is_current boolean")
 
