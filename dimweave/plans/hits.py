@@ -9,13 +9,13 @@ else goes to the reject table with its reason.  Redelivered copies share
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.dates import hit_timestamp
 from dimweave.functions.metrics import rounded_mean
 from dimweave.operators.ordered import running_max_before
-from dimweave.operators.sessions import sessionize
+from dimweave.operators.sessions import DEFAULT_BUCKET_SECONDS, sessionize
 from dimweave.session import default_target, use_utc
 from dimweave.sources.storage import write_version
 from dimweave.sources.tables import read_input
@@ -81,6 +81,40 @@ def sessionize_hits(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return sessionize(hits, ["ip", "host"], "event_timestamp", gap_seconds, count_col="url")
 
 
+def session_page_flow(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Entries (``from_page`` NULL), moves and exits (``to_page`` NULL) within sessions, counted per host and pages.
+
+    A page is a URL without its query.  Hits are ordered inside short time buckets of
+    each (ip, host) first; a bucket is shorter than the gap, so it never spans two
+    sessions.  Only each bucket's first and last page then meet the key's other buckets,
+    which keeps the work of a very busy address spread out.
+    """
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a time bucket must not be longer than the session gap")
+    key, gap = ["ip", "host"], gap_seconds * 1_000_000
+    order = ["t", *MESSAGE_KEYS]
+    rows = hits.select(*key, *MESSAGE_KEYS, F.unix_micros("event_timestamp").alias("t"), F.substring_index("url", "?", 1).alias("page"))
+    rows = rows.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy(*order)
+    moves = (rows.where("page IS NOT NULL").withColumn("from_page", F.lag("page").over(in_bucket)).where("from_page IS NOT NULL")
+             .select("host", "from_page", F.col("page").alias("to_page")))
+
+    at = F.when(F.col("page").isNotNull(), F.struct(*order))
+    buckets = rows.groupBy(*key, "bucket").agg(F.min("t").alias("start"), F.max("t").alias("last"),
+                                               F.min_by("page", at).alias("first_page"), F.max_by("page", at).alias("last_page"))
+    per_key = Window.partitionBy(*key).orderBy("bucket")
+    numbered = (buckets.withColumn("new", F.coalesce(F.col("start") - F.lag("last").over(per_key) > gap, F.lit(True)).cast("int"))
+                .withColumn("session", F.sum("new").over(per_key)))
+    # Pages are never missing in what is left, so each bucket's neighbour is the next one with a page.
+    in_session = Window.partitionBy(*key, "session").orderBy("bucket")
+    paged = numbered.where("first_page IS NOT NULL").select(
+        "*", F.lag("last_page").over(in_session).alias("came_from"), F.lead("bucket").over(in_session).isNull().alias("ends"))
+    step = "struct(host, came_from AS from_page, first_page AS to_page)"
+    between = paged.selectExpr(f"inline(IF(ends, array({step}, struct(host, last_page AS from_page, CAST(NULL AS STRING) AS to_page)), array({step})))")
+    return moves.unionByName(between).groupBy("host", "from_page", "to_page").agg(F.count("*").alias("transitions"))
+
+
 def avg_events_per_session(sessions: DataFrame, host_pattern: str = DOMAIN_PATTERN) -> DataFrame:
     """Exact mean of ``num_events`` over sessions whose host matches the pattern,
     rounded half away from zero to 2 places; one row, NULL if none match."""
@@ -126,7 +160,7 @@ def late_hits(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     seen = running_max_before(hits, "event_timestamp", "_latest_before",
                               order=["kafka_ts", *MESSAGE_KEYS], chunk=arrival_chunk)
     watermark = F.col("_latest_before") - F.make_interval(secs=F.lit(delay_seconds))
-    too_late = F.col("event_timestamp") + F.make_interval(mins=F.lit(gap_seconds // 60)) < watermark
+    too_late = F.col("event_timestamp") + F.make_interval(secs=F.lit(gap_seconds)) < watermark
     late = seen.where(F.coalesce(too_late, F.lit(False)))
     return (late.groupBy("host", F.date_trunc("hour", "event_timestamp").alias("event_hour"))
             .agg(F.count("*").alias("late_hits")))
@@ -175,6 +209,11 @@ def host_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_session_stats(sessionize_hits_batch_job(spark, data_dir))
 
 
+def session_page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors of each host enter, go next and leave."""
+    return session_page_flow(accepted_hits(_decoded(spark, data_dir)))
+
+
 def late_hits_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits a streaming sessionizer would discard as late, per host and hour."""
     return late_hits(_decoded(spark, data_dir))

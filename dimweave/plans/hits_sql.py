@@ -66,3 +66,21 @@ SELECT host, CAST(session_start AS DATE) AS session_date, count(*) AS sessions,
        CAST(sum(num_events) AS BIGINT) AS events,
        avg(epoch_us(session_end) - epoch_us(session_start) - 300000000) / 1000000 AS avg_duration_seconds
 FROM ({SESSIONIZE_HITS_BATCH}) GROUP BY ALL"""
+
+SESSION_PAGE_FLOW = f"""
+WITH h AS ({PARSE_HITS}),
+flagged AS (
+  SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
+                   OR event_timestamp - lag(event_timestamp) OVER w > INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS new
+  FROM h WINDOW w AS (PARTITION BY ip, host ORDER BY event_timestamp)
+), numbered AS (
+  SELECT *, split_part(url, '?', 1) AS page,
+         sum(new) OVER (PARTITION BY ip, host ORDER BY event_timestamp, new DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+), steps AS (
+  SELECT host, page, lag(page) OVER w AS before, lead(page) OVER w AS after FROM numbered WHERE url IS NOT NULL
+  WINDOW w AS (PARTITION BY ip, host, sid ORDER BY event_timestamp, kafka_partition, kafka_offset)
+)
+SELECT host, from_page, to_page, count(*) AS transitions FROM (
+  SELECT host, before AS from_page, page AS to_page FROM steps
+  UNION ALL SELECT host, page, NULL FROM steps WHERE after IS NULL) GROUP BY ALL"""

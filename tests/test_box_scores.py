@@ -48,3 +48,14 @@ def test_dedupe_is_idempotent(spark):
     once = B.dedupe_all(spark.createDataFrame(rows, KEYS))
     twice = B.dedupe_all(once.withColumn("_file", F.lit("g")).withColumn("_pos", F.lit(0).cast("long")))
     assert [tuple(r) for r in once.collect()] == [tuple(r) for r in twice.collect()]
+
+
+def test_totals_and_standings(spark, sf001, data_root):
+    for folder in (sf001, f"{data_root}/odd"):
+        assert_same_rows(B.box_score_totals_job(spark, folder), folder, Q.BOX_SCORE_TOTALS)
+        assert_same_rows(B.team_season_standings_job(spark, folder), folder, Q.TEAM_SEASON_STANDINGS)
+
+
+def test_team_parts_add_up_to_the_player(spark, sf001):
+    by = B.box_score_totals_job(spark, sf001).groupBy("player_id").pivot("level", ["player", "player_team"]).sum("pts")
+    assert by.where("player_id IS NOT NULL AND NOT player <=> player_team").count() == 0

@@ -106,3 +106,20 @@ def test_late_hits_match_brute_force(spark, sf001):
 
 def test_daily_session_stats_match_oracle(spark, sf001):
     assert_same_rows(H.daily_session_stats_job(spark, sf001), sf001, Q.DAILY_SESSION_STATS)
+
+
+def test_page_flow(spark, sf001):
+    assert_same_rows(H.session_page_flow_job(spark, sf001), sf001, Q.SESSION_PAGE_FLOW)
+
+
+def test_page_flow_adds_up_for_a_busy_address(spark):
+    start = dt.datetime(2023, 3, 6)
+    # Made-up hits: one address that never pauses for long, one that does, pages seen twice, hits without a URL.
+    rows = [(0, i, "busy", "h", None if i % 7 == 0 else f"/p{i % 5}?q={i}", start + dt.timedelta(seconds=20 * (i // 3))) for i in range(900)]
+    rows += [(1, i, None, None, None if i == 1 else "/a", start + dt.timedelta(seconds=s)) for i, s in enumerate([0, 250, 500, 801, 801])]
+    hits = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, ip string, host string, url string, event_timestamp timestamp")
+    flow = {(r["host"], r["from_page"], r["to_page"]): r["transitions"] for r in H.session_page_flow(hits).collect()}
+    busy = {k: n for k, n in flow.items() if k[0] == "h"}
+    assert busy.pop(("h", None, "/p1")) == busy.pop(("h", "/p4", None)) == 1
+    assert sum(busy.values()) == sum(i % 7 != 0 for i in range(900)) - 1
+    assert {k: n for k, n in flow.items() if k[0] is None} == {(None, None, "/a"): 2, (None, "/a", "/a"): 2, (None, "/a", None): 2}
