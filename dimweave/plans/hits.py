@@ -9,6 +9,8 @@ else goes to the reject table with its reason.  Redelivered copies share
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,29 +143,44 @@ def daily_session_stats(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECO
                  (F.avg(span) / F.lit(1_000_000)).alias("avg_duration_seconds")))
 
 
-def late_hits(decoded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+def mark_late(decoded: DataFrame, latest_before: dt.datetime | None = None, gap_seconds: int = SESSION_GAP_SECONDS,
               delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Hits, per host and hour of their event time, that a streaming
-    sessionizer discards as too late.
+    """``decoded`` with ``late``: whether a streaming sessionizer discards the hit as too late.
 
     Messages are taken in arrival order (arrival time, partition, offset).  The
     watermark a hit meets is the latest hit time among the messages that
-    arrived before it, minus ``delay_seconds``; a hit is discarded when its
-    session, ``gap_seconds`` long, would already have ended before that
-    watermark.  This is the per-message watermark of an event-at-a-time
-    engine; a micro-batch engine moves its watermark less often and so may
-    discard fewer.
+    arrived before it (``latest_before`` among those of earlier batches), minus
+    ``delay_seconds``; a hit is late when its session, ``gap_seconds`` long, would
+    already have ended by then.  Where batches are cut makes no difference.
     """
-    hits = decoded.where(F.col("reason").isNull()).select(F.col("r.host").alias("host"), "kafka_ts",
-                                                          *MESSAGE_KEYS, "event_timestamp")
     arrival_chunk = [F.floor(F.unix_seconds("kafka_ts") / F.lit(ARRIVAL_CHUNK_SECONDS))]
-    seen = running_max_before(hits, "event_timestamp", "_latest_before",
-                              order=["kafka_ts", *MESSAGE_KEYS], chunk=arrival_chunk)
-    watermark = F.col("_latest_before") - F.make_interval(secs=F.lit(delay_seconds))
-    too_late = F.col("event_timestamp") + F.make_interval(secs=F.lit(gap_seconds)) < watermark
-    late = seen.where(F.coalesce(too_late, F.lit(False)))
-    return (late.groupBy("host", F.date_trunc("hour", "event_timestamp").alias("event_hour"))
-            .agg(F.count("*").alias("late_hits")))
+    seen = running_max_before(decoded, "event_timestamp", "_latest_before", order=["kafka_ts", *MESSAGE_KEYS], chunk=arrival_chunk)
+    watermark = F.greatest("_latest_before", F.lit(latest_before).cast("timestamp")) - F.make_interval(secs=F.lit(delay_seconds))
+    too_late = F.col("event_timestamp") + F.make_interval(secs=F.lit(gap_seconds)) <= watermark
+    return seen.withColumn("late", F.coalesce(too_late, F.lit(False))).drop("_latest_before")
+
+
+def dropped_hits(marked: DataFrame) -> DataFrame:
+    """Late hits per host and hour of their event time."""
+    return (marked.where("late").groupBy(F.col("r.host").alias("host"), F.date_trunc("hour", "event_timestamp").alias("event_hour"))
+            .agg(F.count("*").alias("dropped_hits")))
+
+
+def session_corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """What to insert, delete and update in ``stored`` sessions to make them equal to ``right``."""
+    keys, values = ["ip", "host", "session_start"], ["session_end", "num_events"]
+    t = stored.select(F.struct(*stored.columns).alias("t"))
+    s = right.select(F.struct(*stored.columns).alias("s"))
+    both = t.join(s, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "full")
+    differs = ~F.struct(*[F.col(f"t.{v}") for v in values]).eqNullSafe(F.struct(*[F.col(f"s.{v}") for v in values]))
+    action = F.when(F.col("t").isNull(), "insert").when(F.col("s").isNull(), "delete").when(differs, "update")
+    return both.select(action.alias("action"), F.coalesce("s", "t").alias("v")).where("action IS NOT NULL").select("action", "v.*")
+
+
+def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sessions table with ``corrections`` carried out."""
+    same = [stored[k].eqNullSafe(corrections[k]) for k in ("ip", "host", "session_start")]
+    return stored.join(corrections, same, "left_anti").unionByName(corrections.where("action <> 'delete'").drop("action"))
 
 
 # ---------------------------------------------------------------------------
@@ -214,11 +231,6 @@ def session_page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_page_flow(accepted_hits(_decoded(spark, data_dir)))
 
 
-def late_hits_dropped_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits a streaming sessionizer would discard as late, per host and hour."""
-    return late_hits(_decoded(spark, data_dir))
-
-
 def daily_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, hits and mean session length per host and day."""
     return daily_session_stats(sessionize_hits_batch_job(spark, data_dir))

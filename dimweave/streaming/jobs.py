@@ -8,6 +8,7 @@ running on a processing-time trigger and the caller owns the query.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,24 @@ from pyspark.sql.streaming import StreamingQuery
 from dimweave.operators.datelists import cumulate_dates
 from dimweave.plans.activity import (HOST_KEYS, USER_DEVICE_KEYS, host_activity, host_days, latest_load_time,
                                      monthly_arrays, typed_events, user_device_activity)
-from dimweave.plans.hits import MESSAGE_KEYS, accepted_hits, decode
+from dimweave.plans.hits import (MESSAGE_KEYS, accepted_hits, apply_corrections, decode, dropped_hits, mark_late,
+                                 session_corrections, sessionize_hits_batch_job)
 from dimweave.sources.pieces import PieceStore
-from dimweave.sources.schemas import HOSTS_CUMULATED, USER_DEVICES_CUMULATED
-from dimweave.sources.storage import VersionedTable
+from dimweave.session import default_target, use_utc
+from dimweave.sources.schemas import HOSTS_CUMULATED, RAW_HITS, SESSIONS, USER_DEVICES_CUMULATED
+from dimweave.sources.storage import VersionedTable, write_version
+from dimweave.sources.tables import read_input
 from dimweave.streaming.sources import table_stream
 
 SESSION_GAP = "5 minutes"
 WATERMARK_DELAY = "15 seconds"
 DAILY_LATENESS = "4 days"
 TRIGGER_INTERVAL = "10 seconds"
+UNIQUE_MESSAGES = f"{RAW_HITS}, late boolean"
+# A hit beyond every real one; its own session never closes.
+END_OF_TOPIC = '{"event_time": "9000-01-01T00:00:00.000Z"}'
+# A replay stops and resumes this many times less one.
+REPLAY_SLICES = 4
 
 
 def _start(writer, available_now: bool, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
@@ -38,21 +47,27 @@ def _start(writer, available_now: bool, interval: str = TRIGGER_INTERVAL) -> Str
 
 
 def _append_unseen(spark: SparkSession, sink: str) -> Callable[[DataFrame, int], None]:
-    """Append a batch's messages that the table at ``sink`` lacks.
+    """Append a batch's messages that the table at ``sink`` lacks, each marked as ``late`` or not.
 
     Only stored messages within the batch's offsets are read.  A batch that is
-    run again finds its own messages stored and adds nothing.
+    run again finds its own messages stored and adds nothing.  The latest event
+    time of each batch is kept beside the table, for the watermark of the next.
     """
-    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
-    spark.createDataFrame([], schema).write.mode("append").parquet(sink)
+    spark.createDataFrame([], UNIQUE_MESSAGES).write.mode("append").parquet(sink)
+    latest_schema = "batch long, latest timestamp"
+    spark.createDataFrame([], latest_schema).write.mode("append").parquet(f"{sink}_latest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
         if first is None:
             return
-        stored = spark.read.schema(schema).parquet(sink).where(F.col("kafka_offset").between(first, last))
-        (batch.select("kafka_partition", "kafka_offset", "kafka_ts", "value").dropDuplicates(MESSAGE_KEYS)
+        before = spark.read.schema(latest_schema).parquet(f"{sink}_latest").where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        marked = mark_late(decode(batch.dropDuplicates(MESSAGE_KEYS)), before)
+        stored = spark.read.schema(UNIQUE_MESSAGES).parquet(sink).where(F.col("kafka_offset").between(first, last))
+        (marked.select(*MESSAGE_KEYS, "kafka_ts", "value", "late")
          .join(stored.select(*MESSAGE_KEYS), MESSAGE_KEYS, "left_anti").write.mode("append").parquet(sink))
+        (decode(batch).agg(F.lit(batch_id).cast("long").alias("batch"), F.max("event_timestamp").alias("latest"))
+         .write.mode("append").parquet(f"{sink}_latest"))
     return write
 
 
@@ -81,10 +96,12 @@ def run_message_dedupe(messages: DataFrame, sink: str, checkpoint: str, availabl
     return _start(writer, available_now)
 
 
-def run_sessionizer(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append closed sessions of a stream of unique messages to a Parquet table."""
-    writer = (session_stream(messages).writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+def run_sessionizer(messages: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append closed sessions of a stream of unique messages to a Parquet table, or hand
+    each micro-batch of them to a writer such as ``sinks.jdbc_append``."""
+    writer = session_stream(messages).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
     return _start(writer, available_now)
 
 
@@ -95,12 +112,47 @@ def run_session_pipeline(spark: SparkSession, messages: DataFrame, root: str, av
 
     Removing redelivered copies in a query of its own keeps the session query's
     watermark rule intact: a dedupe operator would drop every hit older than the
-    watermark, even one whose session is still open.
+    watermark, even one whose session is still open.  That query also marks late
+    hits, which stay in the table as a record but reach no session.
     """
     first = run_message_dedupe(messages, f"{root}/unique_messages", f"{root}/_checkpoints/unique", available_now)
-    unique = table_stream(spark, f"{root}/unique_messages", "raw_hits")
-    second = run_sessionizer(unique, f"{root}/sessions", f"{root}/_checkpoints/sessions", available_now)
-    return first, second
+    return first, _run_sessions(spark, root, available_now)
+
+
+def _run_sessions(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
+    unique = spark.readStream.schema(UNIQUE_MESSAGES).parquet(f"{root}/unique_messages").where("NOT late").drop("late")
+    return run_sessionizer(unique, f"{root}/sessions", f"{root}/_checkpoints/sessions", available_now)
+
+
+def hits_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Hits that the pipeline under ``root`` dropped as late, per host and hour."""
+    return dropped_hits(decode(spark.read.schema(UNIQUE_MESSAGES).parquet(f"{root}/unique_messages").where("late")).withColumn("late", F.lit(True)))
+
+
+def replay_topic(messages: DataFrame, root: str, sessions: bool = True, slices: int = REPLAY_SLICES) -> None:
+    """Run stored messages through the session pipeline in the order they arrived.
+
+    Each slice of arrival time ends the stream, and the next resumes it.  Without
+    ``sessions`` only unique messages and late hits are recorded.  At the end a marker
+    beyond every session closes those still open.
+    """
+    spark, landing = messages.sparkSession, f"{root}/landing"
+    at = F.col("kafka_ts").cast("double")
+    low, high = messages.agg(F.min(at), F.max(at)).first()
+    messages.limit(0).write.parquet(landing)
+    bounds = [] if low is None else [low + (high - low) * i / slices for i in range(slices)] + [float("inf")]
+    for start, stop in zip(bounds, bounds[1:]):
+        messages.where((at >= start) & (at < stop)).write.mode("append").parquet(landing)
+        run_message_dedupe(table_stream(spark, landing, "raw_hits"), f"{root}/unique_messages", f"{root}/_checkpoints/unique")
+        if sessions:
+            _run_sessions(spark, root)
+    if not bounds:
+        spark.createDataFrame([], UNIQUE_MESSAGES).write.parquet(f"{root}/unique_messages")
+    if sessions:
+        end = spark.range(0, 1, 1, 1).select(F.lit(-1).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
+                                 F.lit(None).cast("timestamp").alias("kafka_ts"), F.lit(END_OF_TOPIC).alias("value"), F.lit(False).alias("late"))
+        end.write.mode("append").parquet(f"{root}/unique_messages")
+        _run_sessions(spark, root)
 
 
 def daily_host_stream(events: DataFrame, lateness: str = DAILY_LATENESS) -> DataFrame:
@@ -180,7 +232,6 @@ def monthly_table(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _date_list_job(spark: SparkSession, data_dir: str, job: str, per_device: bool, target: str | None):
-    from dimweave.session import default_target, use_utc
     use_utc(spark)
     root = target or default_target(spark, job, data_dir)
     # A pattern reads the table whether it is one file or a folder of part files.
@@ -198,3 +249,33 @@ def user_devices_cumulated_stream_job(spark: SparkSession, data_dir: str, target
 def hosts_cumulated_stream_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the host date lists current from web events read as a stream."""
     return _date_list_job(spark, data_dir, "hosts_cumulated_stream", False, target)
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: str, target: str | None, sessions: bool = True) -> str:
+    """Folder of a new replay of the stored topic."""
+    use_utc(spark)
+    root = f"{target or default_target(spark, job, data_dir)}/{uuid.uuid4().hex[:12]}"
+    replay_topic(read_input(spark, data_dir, "raw_hits"), root, sessions)
+    return root
+
+
+def sessionize_hits_stream_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Sessions of the stored topic read as a stream, stopped and resumed on the way."""
+    return spark.read.schema(SESSIONS).parquet(f"{_replayed(spark, data_dir, 'sessionize_hits_stream', target)}/sessions")
+
+
+def late_hits_dropped_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hits that the session stream drops as late, per host and hour, as its own run recorded them."""
+    return hits_dropped(spark, _replayed(spark, data_dir, "late_hits_dropped", target, sessions=False))
+
+
+def sessions_late_repair_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Correct the streamed sessions by all stored messages; returns the corrections.
+
+    The corrected table is written as a new version next to the streamed one, which stays readable.
+    """
+    root = target or default_target(spark, "sessions_late_repair", data_dir)
+    stored = sessionize_hits_stream_job(spark, data_dir, f"{root}/stream")
+    found = write_version(spark, f"{root}/corrections", session_corrections(stored, sessionize_hits_batch_job(spark, data_dir)))
+    write_version(spark, f"{root}/sessions", apply_corrections(stored, found))
+    return found

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def jdbc_append(url: str, table: str, user: str, password: str, driver: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer appending each micro-batch to a JDBC table.
+def without_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose keys, NULLs included, ``stored`` lacks."""
+    return batch.join(stored, [batch[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
 
-    Rows carry the micro-batch id; a batch whose id is already in the table is
-    skipped, so a replay after a failure does not append twice.  Needs the
+
+def jdbc_append(url: str, table: str, keys: Sequence[str], user: str, password: str, driver: str
+                ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer appending each micro-batch to an existing JDBC table.
+
+    The table holds the batch's columns and ``batch_id``.  A batch that runs again
+    after a stop adds only rows whose ``keys`` it hasn't written yet, so a
+    half-written batch is completed and nothing is written twice.  Needs the
     database's JDBC driver on the classpath.
     """
     props = {"user": user, "password": password, "driver": driver}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        probe = f"(SELECT 1 AS seen FROM {table} WHERE batch_id = {int(batch_id)}) AS probe"
-        try:
-            seen = spark.read.jdbc(url, probe, properties=props).limit(1).count() > 0
-        except Exception as err:  # the table may not exist before the first batch
-            if "exist" not in str(err).lower() and "not found" not in str(err).lower():
-                raise
-            seen = False
-        if not seen:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.jdbc(
-                url, table, mode="append", properties=props)
+        written = f"(SELECT {', '.join(keys)} FROM {table} WHERE batch_id = {int(batch_id)}) AS written"
+        missing = without_stored(batch, batch.sparkSession.read.jdbc(url, written, properties=props), keys)
+        missing.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.jdbc(url, table, mode="append", properties=props)
 
     return write

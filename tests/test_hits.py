@@ -91,13 +91,13 @@ def test_rounding_is_exact(spark):
 
 def test_late_hits_match_brute_force(spark, sf001):
     decoded = H._decoded(spark, sf001)
-    got = {(r["host"], r["event_hour"]): r["late_hits"] for r in H.late_hits(decoded).collect()}
+    got = {(r["host"], r["event_hour"]): r["dropped_hits"] for r in H.dropped_hits(H.mark_late(decoded)).collect()}
     rows = sorted(decoded.where("reason is null").select("r.host", "kafka_ts", "kafka_partition", "kafka_offset",
                                                          "event_timestamp").collect(),
                   key=lambda r: (r["kafka_ts"], r["kafka_partition"], r["kafka_offset"]))
     latest, want = None, {}
     for r in rows:
-        if latest is not None and r["event_timestamp"] + dt.timedelta(minutes=5) < latest - dt.timedelta(seconds=15):
+        if latest is not None and r["event_timestamp"] + dt.timedelta(minutes=5) <= latest - dt.timedelta(seconds=15):
             key = (r["host"], r["event_timestamp"].replace(minute=0, second=0, microsecond=0))
             want[key] = want.get(key, 0) + 1
         latest = r["event_timestamp"] if latest is None else max(latest, r["event_timestamp"])

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from dimweave.plans import activity as A
 from dimweave.plans import hits as H
 from dimweave.sources.schemas import RAW_HITS, USER_DEVICES_CUMULATED
@@ -71,12 +73,40 @@ def test_late_hits_behind_the_watermark_are_dropped(spark, scratch_dir):
         [_message(3, "b", t0 + dt.timedelta(days=1))],                     # closes everything before it
     ]
     landing, root = f"{scratch_dir}/in", f"{scratch_dir}/pipeline"
-    dropped = 0
     for part in batches:
         spark.createDataFrame(part, RAW_HITS).coalesce(1).write.mode("append").parquet(landing)
         unique, sessions = J.run_session_pipeline(spark, table_stream(spark, landing, "raw_hits"), root)
-        assert J.dropped_by_watermark(unique) == 0
-        dropped += J.dropped_by_watermark(sessions)
+        # The first query records late hits, so neither drops any by its own watermark.
+        assert J.dropped_by_watermark(unique) == J.dropped_by_watermark(sessions) == 0
     sessions = [(r["session_start"], r["num_events"]) for r in spark.read.parquet(f"{root}/sessions").collect()]
     assert sessions == [(t0 + dt.timedelta(minutes=18), 2)]
-    assert dropped == 1
+    assert [tuple(r) for r in J.hits_dropped(spark, root).collect()] == [("h.example", t0, 1)]
+
+
+def test_replay_accounts_for_every_hit_wherever_it_is_cut(spark, sf001, scratch_dir):
+    hits = H.accepted_hits(H._decoded(spark, sf001)).where("url IS NOT NULL").count()
+    messages, dropped = H.read_input(spark, sf001, "raw_hits"), []
+    for slices in (1, 3):
+        J.replay_topic(messages, f"{scratch_dir}/{slices}", slices=slices)
+        sessions = spark.read.parquet(f"{scratch_dir}/{slices}/sessions")
+        late = spark.read.parquet(f"{scratch_dir}/{slices}/unique_messages").where("late")
+        with_url = H.accepted_hits(H.decode(late)).where("url IS NOT NULL").count()
+        assert sessions.agg(F.sum("num_events")).first()[0] + with_url == hits
+        dropped.append(sorted(map(str, J.hits_dropped(spark, f"{scratch_dir}/{slices}").collect())))
+    assert dropped[0] == dropped[1] and dropped[0]
+
+
+def test_repaired_sessions_equal_the_batch(spark, sf001, scratch_dir):
+    from dimweave.sources.storage import read_latest
+    found = J.sessions_late_repair_job(spark, sf001, target=scratch_dir)
+    assert {r["action"] for r in found.select("action").distinct().collect()} <= {"insert", "delete", "update"} and found.count()
+    right, repaired = H.sessionize_hits_batch_job(spark, sf001), read_latest(spark, f"{scratch_dir}/sessions")
+    assert repaired.exceptAll(right).count() == 0 == right.exceptAll(repaired).count()
+    assert H.session_corrections(repaired, right).count() == 0
+
+
+def test_half_written_batch_is_completed(spark):
+    from dimweave.streaming.sinks import without_stored
+    batch = spark.createDataFrame([("a", None, 1), ("a", "h", 2), (None, "h", 3)], "ip string, host string, num_events int")
+    written = batch.where("num_events <> 2").select("ip", "host")
+    assert [r["num_events"] for r in without_stored(batch, written, ["ip", "host"]).collect()] == [2]
