@@ -8,12 +8,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.llm.common import Scratch, read_table, texts
-from dimweave.llm.links import linked_groups
-from dimweave.operators.lookups import broadcast_if_small
+from dimweave.llm.links import components
+from dimweave.llm.set_join import links
+from dimweave.llm.word_runs import WordHashes, shingles
 
 # Two documents with a similarity of 0.8 share one of 32 bands of 5 MinHash values
 # in all but 3 of a million cases.
@@ -21,8 +22,8 @@ BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_LONGS = 8
 SKETCH_BITS = 64 * SKETCH_LONGS
-# Distinct words whose hash a task remembers.
-REMEMBERED = 1_000_000
+# How many times further apart than similar sets two sets may be that are still linked through what both differ in.
+REACH = 2
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1)
@@ -31,35 +32,11 @@ _MIX = _random.integers(0, 1 << 63, 16, np.uint64) | np.uint64(1)
 _LANES = np.arange(SAMPLES, dtype=np.uint64)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX[0]
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str, words: int, hashes: WordHashes) -> np.ndarray:
-    """The sorted hashes of a text's distinct runs of ``words`` words; all its words if it has fewer.
-
-    Only A-Z are lower-cased, and only ASCII white space parts words.
-    """
-    found = text.encode().lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    size = min(words, len(h))
-    total = np.full(len(h) - size + 1, size, np.uint64)
-    for i in range(size):
-        total = _mixed(total * _MIX[1] + h[i:len(h) - size + 1 + i])
-    return np.unique(total)
-
-
 def min_hashes(items: np.ndarray) -> np.ndarray:
     """``SAMPLES`` MinHash values of a set of 64-bit hashes."""
     small, least = (items >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
@@ -127,8 +104,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to) and ``kept`` (whether that is the document itself).  Documents with
     the same shingles count as one from the start, so copies cost nothing further.
-    Candidates share a band; odd sketches drop those clearly below the
-    threshold, and the rest are confirmed on their full sets.
+    Candidates share a band.  Each band's documents are compared with one of them, and
+    with each other only where that leaves a link open (see ``set_join``); odd sketches drop
+    those clearly below the threshold first.  Every link is confirmed on full sets.
 
     Texts without words are linked with nothing.  Rows without id have no
     component and are kept; rows that repeat an id count as one document.
@@ -138,34 +116,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     sketch = [f"s{i}" for i in range(SKETCH_LONGS)]
     signed = scratch.save(_signatures(docs, words))
     sets = scratch.save(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print").agg(
-        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ["bands", *sketch])))
-    limit = most_bits_apart(similarity)
-
-    def may_match(x: str, y: str) -> Column:
-        return F.expr(" + ".join(f"bit_count({x}.{s} ^ {y}.{s})" for s in sketch) + f" <= {limit}")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-        held = scratch.save(docs.join(broadcast_if_small(ids), "doc_id").dropDuplicates(["doc_id"]))
-        both = (pairs.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
-                .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b"))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, last, other = WordHashes(), None, None
-            for batch in batches:
-                match = []
-                for b, x, y in zip(batch.column("b").to_pylist(), batch.column("x"), batch.column("y")):
-                    if b != last:
-                        last, other = b, shingles(y.as_py(), words, hashes)
-                    own = shingles(x.as_py(), words, hashes)
-                    common = len(np.intersect1d(own, other, assume_unique=True))
-                    match.append(common >= similarity * (len(own) + len(other) - common) - 1e-9)
-                yield batch.select(["a", "b"]).filter(pa.array(match, pa.bool_()))
-
-        return both.mapInArrow(run, "a long, b long")
-
-    groups = linked_groups(sets.select("id", *sketch, F.explode("bands").alias("key")), sketch, may_match,
-                           confirm, scratch)
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ["bands", *sketch])))
+    sketches, limit = sets.select("id", *sketch), most_bits_apart(similarity)
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Pairs whose odd sketches differ in few enough bits."""
+        both = (pairs.join(sketches.alias("x"), "id")
+                .join(sketches.withColumnRenamed("id", "centre").alias("y"), "centre"))
+        return both.where(" + ".join(f"bit_count(x.{s} ^ y.{s})" for s in sketch) + f" <= {limit}").select("id", "centre")
+
+    members = sets.select("id", "size", F.explode("bands").alias("key"))
+    groups = components(links(members, docs, words, round(100 * similarity), scratch, REACH, promising), scratch)
     component = sets.select("print", "id").join(groups, "id", "left").select(
         "print", F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", "n_shingles", "print").join(component, "print", "left").select(

@@ -14,7 +14,7 @@ neighbours come from a join on a few differing items, not from comparing all of
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.common import Scratch, read_table, texts
 from dimweave.llm.links import components
-from dimweave.llm.near_duplicates import WordHashes, shingles
+from dimweave.llm.word_runs import WordHashes, shingles
 from dimweave.operators.lookups import broadcast_if_small
 
 # Sets this many times further from a centre than similar sets may be are still joined by their differences.
@@ -88,7 +88,7 @@ def _indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, size long, print binary, keys array<long>")
 
 
-def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[int, bool, bool, list[int] | None]:
+def differences(own: np.ndarray, centre: np.ndarray, percent: int, reach: int = REACH) -> tuple[int, bool, bool, list[int] | None]:
     """How a set compares with a centre: items apart, whether linked, whether settled (any link of it within
     the centre's reach is found by differences), and the differing items to join on.
 
@@ -98,7 +98,7 @@ def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[int,
     new, gone = np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)
     apart, less, more = len(new) + len(gone), 100 - percent, 100 + percent
     linked = apart * more <= (len(own) + len(centre)) * less
-    reach = REACH * 2 * len(centre) * less // more
+    reach = reach * 2 * len(centre) * less // more
     furthest = len(own) * (100 + percent) * less // (percent * more) + 1  # items apart from any similar set, at most
     if apart > reach + furthest:
         return apart, linked, False, None
@@ -106,7 +106,7 @@ def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[int,
     return apart, linked, apart <= reach, np.concatenate([new, gone])[:apart - shared + 1].view(np.int64).tolist()
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int, reach: int, scratch: Scratch) -> DataFrame:
     """Every pair of ``id`` and ``centre`` with what ``differences`` tells."""
     ids = pairs.selectExpr("inline(array(struct(id AS doc_id), struct(centre AS doc_id)))").distinct()
     held = scratch.save(docs.join(broadcast_if_small(ids), "doc_id").dropDuplicates(["doc_id"]))
@@ -121,7 +121,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int, scrat
                 if c != last:
                     last, centre = c, shingles(y.as_py(), words, hashes)
                 own = shingles(x.as_py(), words, hashes)
-                rows.append((len(own), *differences(own, centre, percent)))
+                rows.append((len(own), *differences(own, centre, percent, reach)))
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("centre"), *map(pa.array, columns, kinds)],
@@ -147,8 +147,13 @@ def _by_differences(compared: DataFrame, percent: int) -> DataFrame:
             .selectExpr("x.id AS id", "y.id AS centre").distinct())
 
 
-def _links(members: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar sets among ``members`` (``key``, ``id``, ``size``)."""
+def links(members: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch, reach: int = REACH,
+          promising: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar sets that share a list.
+
+    ``members`` has ``key`` (list), ``id`` and ``size`` of the set; ``docs`` has the texts.
+    ``promising`` may drop pairs (``id``, ``centre``) that a cheap test rules out before they are compared.
+    """
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     lists = scratch.save(members.join(broadcast_if_small(shared), "key"))
     found = []
@@ -159,8 +164,8 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int, scratc
         known = lists.groupBy("id").agg(F.sum("n").alias("known"))
         centres = lists.join(known, "id").groupBy("key").agg(F.max_by("id", F.struct("known", F.xxhash64("id"))).alias("centre"))
         placed = scratch.save(lists.join(centres, "key").where("id <> centre"))
-        compared = _compared(placed.select("id", "centre").distinct(), docs, words, percent, scratch)
-        further = _compared(_by_differences(compared, percent), docs, words, percent, scratch)
+        compared = _compared(placed.select("id", "centre").distinct(), docs, words, percent, reach, scratch)
+        further = _compared(promising(_by_differences(compared, percent)), docs, words, percent, reach, scratch)
         found += [compared, further]
         rest = placed.join(compared.where("NOT settled").select("id", "centre"), ["id", "centre"]).select("key", "id", "size")
         counts = rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -169,11 +174,11 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int, scratc
     x, y = lists.alias("x"), lists.alias("y")
     pairs = (x.join(y, "key").where(f"x.id < y.id AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
              .selectExpr("x.id AS id", "y.id AS centre").distinct())
-    found.append(_compared(scratch.save(pairs), docs, words, percent, scratch))
-    links = found[0]
+    found.append(_compared(scratch.save(promising(pairs)), docs, words, percent, reach, scratch))
+    every = found[0]
     for more in found[1:]:
-        links = links.unionByName(more)
-    return links.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+        every = every.unionByName(more)
+    return every.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b"))
 
 
 def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -191,7 +196,7 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     indexed = scratch.save(_indexed(docs, words, percent))
     sets = scratch.save(indexed.where("size > 0 AND doc_id IS NOT NULL").groupBy("print").agg(
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys")))
-    groups = components(_links(sets.select("id", "size", F.explode("keys").alias("key")), docs, words, percent, scratch), scratch)
+    groups = components(links(sets.select("id", "size", F.explode("keys").alias("key")), docs, words, percent, scratch), scratch)
     component = sets.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return indexed.select("doc_id", "size", "print").join(component, "print", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
