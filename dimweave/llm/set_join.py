@@ -108,7 +108,8 @@ def differences(own: np.ndarray, centre: np.ndarray, percent: int, reach: int =
 
 def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int, reach: int, scratch: Scratch) -> DataFrame:
     """Every pair of ``id`` and ``centre`` with what ``differences`` tells."""
-    ids = pairs.selectExpr("inline(array(struct(id AS doc_id), struct(centre AS doc_id)))").distinct()
+    pairs = scratch.save(pairs)
+    ids = scratch.save(pairs.selectExpr("inline(array(struct(id AS doc_id), struct(centre AS doc_id)))").distinct())
     held = scratch.save(docs.join(broadcast_if_small(ids), "doc_id").dropDuplicates(["doc_id"]))
     both = (pairs.join(held.select(F.col("doc_id").alias("id"), F.col("text").alias("x")), "id")
             .join(held.select(F.col("doc_id").alias("centre"), F.col("text").alias("y")), "centre").select("id", "centre", "x", "y"))
@@ -128,7 +129,8 @@ def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int, reach
                                              names=["id", "centre", "size", "apart", "linked", "settled", "items"])
 
     table = scratch.save(both.mapInArrow(run, "id long, centre long, size long, apart long, linked boolean, settled boolean, items array<long>"))
-    scratch.drop(held)
+    for used in (pairs, ids, held):
+        scratch.drop(used)
     return table
 
 
@@ -174,7 +176,7 @@ def links(members: DataFrame, docs: DataFrame, words: int, percent: int, scratch
     x, y = lists.alias("x"), lists.alias("y")
     pairs = (x.join(y, "key").where(f"x.id < y.id AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
              .selectExpr("x.id AS id", "y.id AS centre").distinct())
-    found.append(_compared(scratch.save(promising(pairs)), docs, words, percent, reach, scratch))
+    found.append(_compared(promising(pairs), docs, words, percent, reach, scratch))
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
