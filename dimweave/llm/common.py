@@ -30,7 +30,7 @@ class Scratch:
     """Intermediate tables of one run, in a folder of their own under the shared work folder.
 
     A saved table cuts the lineage: losing an executor later costs a read, not a
-    recomputation.  ``drop`` removes tables that this object has saved.
+    recomputation.  ``drop`` and ``finish`` remove tables that this object has saved.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -46,8 +46,19 @@ class Scratch:
         table._scratch_path = path
         return table
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """``result`` saved, and every table that led to it removed."""
+        before = list(self.saved.values())
+        result = self.save(result)
+        for path in before:
+            self._remove(path)
+        return result
+
     def drop(self, table: DataFrame) -> None:
         path = getattr(table, "_scratch_path", None)
         if path in self.saved.values():
-            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._remove(path)
+
+    def _remove(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)

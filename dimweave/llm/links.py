@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm.common import Scratch
-from dimweave.operators.lookups import broadcast_if_small
 
 
 def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -51,18 +50,18 @@ def linked_groups(members: DataFrame, payload: list[str], may_match: Callable[[s
     row a bucket and id.  ``may_match(x, y)`` is the cheap test of two aliased
     rows; ``confirm`` gets distinct pairs (``a`` < ``b``) and returns those that match.
     """
-    shared = members.groupBy("key").count().where("count > 1").select("key")
-    crowded = scratch.save(members.join(broadcast_if_small(shared), "key"))
-
-    centres = crowded.groupBy("key").agg(
-        F.min_by(F.struct("id", *payload), F.xxhash64("id", "key")).alias("c")).select("key", "c.*")
-    tried = (crowded.alias("x").join(centres.alias("y"), "key").where(F.expr("x.id <> y.id") & may_match("x", "y"))
+    # The record that shares most with others is a good centre: it differs least from its neighbours.
+    sizes = members.groupBy("key").count()
+    known = members.join(sizes, "key").groupBy("id").agg(F.sum("count").alias("known"))
+    centres = members.join(known, "id").groupBy("key").agg(
+        F.max_by(F.struct("id", *payload), F.struct("known", F.xxhash64("id"))).alias("c")).select("key", "c.*")
+    tried = (members.alias("x").join(centres.alias("y"), "key").where(F.expr("x.id <> y.id") & may_match("x", "y"))
              .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b").distinct())
     tried = scratch.save(tried)
     links = scratch.save(confirm(tried))
     groups = components(links, scratch)
 
-    placed = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("key", "component").count()
     main = (sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                      F.count("*").alias("groups")).where("groups > 1").select("key", "main"))

@@ -129,11 +129,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     groups = components(links(members, docs, words, round(100 * similarity), scratch, REACH, promising), scratch)
     component = sets.select("print", "id").join(groups, "id", "left").select(
         "print", F.coalesce("component", "id").alias("component"))
-    return signed.select("doc_id", "n_shingles", "print").join(component, "print", "left").select(
+    return scratch.finish(signed.select("doc_id", "n_shingles", "print").join(component, "print", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
     ).selectExpr("doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, component_id) AS component_id",
-                 "doc_id IS NULL OR doc_id = component_id AS kept")
+                 "doc_id IS NULL OR doc_id = component_id AS kept"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                              names=["doc_id", "print", "spans"])
 
     schema = "doc_id long, print long, spans array<struct<start: long, end: long>>"
-    return scratch.save(found.groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return scratch.finish(found.groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
                         .mapInArrow(merge, schema))
 
 

@@ -200,9 +200,9 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys")))
     groups = components(links(sets.select("id", "size", F.explode("keys").alias("key")), docs, words, percent, scratch), scratch)
     component = sets.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
-    return indexed.select("doc_id", "size", "print").join(component, "print", "left").select(
+    return scratch.finish(indexed.select("doc_id", "size", "print").join(component, "print", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def similar_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:

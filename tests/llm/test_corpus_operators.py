@@ -187,6 +187,17 @@ def test_lines_with_replaced_words_by_brute_force(spark):
     assert len(expected) > 100 and got <= expected and len(got) >= 0.97 * len(expected)
 
 
+def test_lines_with_typing_errors_and_very_long_lines(spark):
+    """Letters are changed at random, in up to every tenth word."""
+    rng, rows = random.Random(3), []
+    for n in [8, 12, 20, 40, 80] * 20 + [20_000]:
+        line = words(rng.random(), n).rstrip(".").split()
+        changed = [w if rng.random() > 0.1 else w[:-1] + "q" for w in line]
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+    got = {r.doc_id for r in line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got <= {i for i, _ in rows if i % 2} and len(got) >= 0.95 * len(rows) / 2 and len(rows) - 1 in got
+
+
 def test_repeated_lines_of_few_words(spark):
     chinese, thai = "版权所有未经许可不得转载本网站的任何内容或图片", "สงวนลิขสิทธิ์ห้ามทำซ้ำเนื้อหาส่วนใดส่วนหนึ่งของเว็บไซต์นี้"
     rows = [(1, f"{chinese}\n{thai}\nAll rights reserved.\nRead on\n目录"),
