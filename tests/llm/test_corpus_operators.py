@@ -198,6 +198,14 @@ def test_lines_with_typing_errors_and_very_long_lines(spark):
     assert got <= {i for i, _ in rows if i % 2} and len(got) >= 0.95 * len(rows) / 2 and len(rows) - 1 in got
 
 
+def test_lines_with_only_a_passage_in_common_are_not_compared_by_letters(spark, monkeypatch):
+    passage, compared, alike = words(5, 8).rstrip("."), [], line_dedup._alike
+    rows = [(i, f"{words(100 + i, 8).rstrip('.')} {passage} {words(200 + i, 8)}") for i in range(60)]
+    monkeypatch.setattr(line_dedup, "_alike", lambda pairs: compared.append(pairs.count()) or alike(pairs))
+    assert line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(compared) <= len(rows)
+
+
 def test_repeated_lines_of_few_words(spark):
     chinese, thai = "版权所有未经许可不得转载本网站的任何内容或图片", "สงวนลิขสิทธิ์ห้ามทำซ้ำเนื้อหาส่วนใดส่วนหนึ่งของเว็บไซต์นี้"
     rows = [(1, f"{chinese}\n{thai}\nAll rights reserved.\nRead on\n目录"),
