@@ -7,6 +7,7 @@ they would then be have passed their checks; a failed check leaves the published
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +44,21 @@ def load_web_activity(events: DataFrame, root: str, start: str = RANGE_START, en
 
     Days whose events haven't changed since they were loaded are left alone.
     Events without a readable time go to ``rejected_events``, whatever the range.
+    The times are read once; all tables are made from the days and keys kept then.
     """
     spark, days, day = events.sparkSession, activity.iso_days(start, end), F.col("event_date")
     published, prepared = PieceStore(spark, root), PieceStore(spark, f"{root}/_prepared")
     devices, hosts = activity.user_device_lists(), activity.host_lists()
-    prepared.bring_up(METRICS, lambda d: activity.host_metrics_of(activity._dated_on(events, d)), day, days)
-    prepared.bring_up(MONTHS, lambda d: prepared.read(METRICS).where(day.cast("string").isin(list(d))), day, days)
-    for table, project in ((devices, activity.user_device_activity), (hosts, activity.host_activity)):
-        prepared.bring_up(table, lambda d: activity.present_activity(project(activity._dated_on(events, d))), day, days)
+    dated = activity.dated_between(events, start, end).select("user_id", "device_id", "host", "event_date").persist(StorageLevel.DISK_ONLY)
+    try:
+        prepared.bring_up(METRICS, lambda d: activity.host_metrics_of(activity.on_days(dated, d)), day, days)
+        prepared.bring_up(devices, lambda d: activity.present_activity(activity.user_device_activity(activity.on_days(dated, d))), day, days)
+    finally:
+        dated.unpersist()
+    # Hosts have metrics for exactly the days on which they were active.
+    metrics = prepared.read(METRICS)
+    prepared.bring_up(MONTHS, lambda d: activity.on_days(metrics, d), day, days)
+    prepared.bring_up(hosts, lambda d: activity.present_activity(activity.host_activity(activity.on_days(metrics, d))), day, days)
     unread = activity.typed_events(events).where(F.col("event_ts").isNull())
     prepared.bring_up(REJECTED, lambda _: unread, F.lit("all"), ["all"])
 

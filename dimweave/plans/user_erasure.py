@@ -36,11 +36,14 @@ def without_users(events: DataFrame, users: DataFrame) -> DataFrame:
     return events.join(users.select("user_id").distinct(), "user_id", "left_anti").select(events.columns)
 
 
-def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many keys both tables have with different values, ``updated_at`` aside."""
+def compared_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of two tables with unique keys, and how many keys both have with different values, ``updated_at`` aside."""
     values = F.struct(*[c for c in before.columns if c not in (*keys, "updated_at")])
     old, new = before.select(*keys, values.alias("_old")), after.select(*keys, values.alias("_new"))
-    return old.join(new, list(keys)).agg(F.count_if(~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_changed"))
+    # A struct of values is never null itself, so a null is a missing row.
+    return old.join(new, list(keys), "full").agg(
+        F.count("_old").alias("rows_before"), F.count("_new").alias("rows_after"),
+        F.count_if(F.expr("_old IS NOT NULL AND _new IS NOT NULL AND NOT (_old <=> _new)")).alias("rows_changed"))
 
 
 def current_root(spark: SparkSession, root: str) -> str | None:
@@ -73,8 +76,8 @@ def user_erasure_job(spark: SparkSession, data_dir: str, users: Sequence[int] |
     pairs |= {t.name: tuple(activity_load.activity_table(s, t) for s in (before, after)) for t in activity_load.activity_tables()}
     counts = []
     for name, (old, new) in pairs.items():
-        found = [old.agg(F.count("*").alias("rows_before")), new.agg(F.count("*").alias("rows_after"))]
-        found += [changed_rows(old, new, KEYS[name])] if name in KEYS else []
+        found = ([compared_rows(old, new, KEYS[name])] if name in KEYS
+                 else [old.agg(F.count("*").alias("rows_before")), new.agg(F.count("*").alias("rows_after"))])
         counts += [c.withColumn("table_name", F.lit(name)) for c in found]
     report = counts[0]
     for more in counts[1:]:

@@ -55,6 +55,13 @@ def test_failed_check_publishes_nothing_and_the_next_run_goes_on(spark, scratch_
     assert len(rows(L.load_web_activity(more, root), L.METRICS)) == 2
 
 
+def test_event_times_are_read_once_for_all_tables(spark, scratch_dir, monkeypatch):
+    read, between = [], activity.dated_between
+    monkeypatch.setattr(activity, "dated_between", lambda *a: read.append(a) or between(*a))
+    store = L.load_web_activity(spark.createDataFrame([event(1, "a", "2023-01-01 10:00:00"), event(2, None, "2023-02-03 10:00:00")], WEB_EVENTS), scratch_dir)
+    assert len(read) == 1 and [len(r) for r in all_rows(store).values()] == [1, 2, 1, 1, 0]
+
+
 def test_no_events(spark, scratch_dir):
     store = L.load_web_activity(spark.createDataFrame([], WEB_EVENTS), scratch_dir)
     assert not any(all_rows(store).values())

@@ -51,3 +51,9 @@ def test_erasure_equals_a_load_of_the_other_events(spark, scratch_dir):
         assert new.exceptAll(old).count() == 0 == old.exceptAll(new).count()
     again = E.erase_users(A._events(spark, scratch_dir), [1], f"{scratch_dir}/t")
     assert E.current_root(spark, f"{scratch_dir}/t") == folder and len(again.log()) == len(kept.log())
+
+
+def test_tables_are_compared_by_key(spark):
+    old = spark.createDataFrame([("a", [1], 5), ("b", [2], 5), ("c", None, 5), ("d", None, 5)], "k string, v array<int>, updated_at int")
+    new = spark.createDataFrame([("a", [1], 6), ("b", [3], 5), ("c", None, 5), ("e", [1], 5), ("f", [1], 5)], old.schema)
+    assert tuple(E.compared_rows(old, new, ["k"]).first()) == (4, 5, 1)
