@@ -31,6 +31,8 @@ GRAM = 32  # a power of two
 PART = 1 << 20
 # Different runs of one anchor that a task compares at once.
 MOST_RUNS = 2000
+# Windows in the parts into which more runs than that are cut, pass by pass.
+PART_SIZES = (64, 16, 4, 1)
 
 _random = np.random.default_rng(8)
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64)
@@ -77,6 +79,52 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
+def run_parts(data: bytes, anchor: int, length: int, size: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Start, bytes and core of the parts of a run in which windows have their anchor at most ``size`` places apart.
+
+    Parts begin at fixed distances from the anchor, so equal windows of two runs are in parts with equal cores:
+    the core is what all windows that such a part can have share.
+    """
+    lead = int(np.argmax(gram_hashes(np.frombuffer(data, np.uint8)).view(np.int64) == anchor))
+    last = lead - (len(data) - length)
+    for low in range(lead // size * size, last - size, -size):
+        high = min(low + size - 1, length - GRAM)
+        start, end = lead - min(high, lead), lead - max(low, last) + length
+        yield start, data[start:end], data[lead - low:lead - high + length]
+
+
+def _repeated_parts(runs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Spans of the repeated windows in ``runs`` of any number (``doc_id``, ``print``, ``start``, ``anchor``, ``bytes``).
+
+    Runs are cut into ever smaller parts, down to single windows.  A part that stands elsewhere as a whole is repeated
+    throughout, one whose core stands nowhere else holds no repeated window; only the few parts between are cut further.
+    """
+    found = None
+    for size in PART_SIZES:
+        def cut(batches: Iterator[pa.RecordBatch], size: int = size) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [(doc_id, text, start + at, anchor, part, xxhash.xxh3_128_digest(core), xxhash.xxh3_128_digest(part))
+                        for doc_id, text, start, anchor, data in zip(*(c.to_pylist() for c in batch.columns))
+                        for at, part, core in run_parts(data, anchor, length, size)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if k < 4 else pa.binary()) for k, c in enumerate(zip(*rows))],
+                                                     names=["doc_id", "print", "start", "anchor", "bytes", "core", "whole"])
+
+        parts = scratch.save(runs.mapInArrow(
+            cut, "doc_id long, print long, start long, anchor long, bytes binary, core binary, whole binary"))
+        distinct = scratch.save(parts.groupBy("core", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "print", "start", "anchor", "bytes")).alias("first")))
+        again = parts.join(broadcast_if_small(distinct.where("n > 1").select("whole")), "whole").select(
+            "doc_id", "print", "start", F.expr("start + octet_length(bytes)").alias("end"))
+        found = again if found is None else found.union(again)
+        open_cores = distinct.groupBy("core").agg(F.count("*").alias("parts"), F.min("n").alias("least")).where(
+            "parts > 1 AND least = 1").select("core")
+        runs = distinct.join(broadcast_if_small(open_cores), "core").select("first.*")
+        if runs.isEmpty():
+            break
+    return found
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``print`` (a hash of the text) and ``spans`` of the bytes in repeated windows.
 
@@ -143,25 +191,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
            .repartition("anchor").sortWithinPartitions("anchor")
            .mapInArrow(compare, "doc_id long, print long, start long, end long"))
 
-    def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                data = batch.column("text")[row].as_py().encode()
-                starts = [at for run in batch.column("runs")[row].as_py()
-                          for at in range(run["start"], run["start"] + run["windows"])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column("doc_id")[row], len(starts)), pa.repeat(batch.column("print")[row], len(starts)),
-                     pa.array(starts, pa.int64()),
-                     pa.array([xxhash.xxh3_128_digest(data[at:at + length]) for at in starts], pa.binary())],
-                    names=["doc_id", "print", "start", "window"])
-
-    # An anchor with very many runs isn't gathered in one task: its windows are counted by Spark.
-    windows = scratch.save(by_text("many").mapInArrow(
-        last_pass, "doc_id long, print long, start long, window binary"))
-    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    # An anchor with very many runs isn't gathered in one task: Spark compares ever smaller parts of them.
+    many = by_text("many").mapInArrow(run_bytes, "doc_id long, print long, start long, anchor long, bytes binary")
     found = (again.select("doc_id", "print", "start", F.expr(f"start + windows + {length - 1}").alias("end"))
              .union(few)
-             .union(windows.join(repeated, "window").select("doc_id", "print", "start", F.expr(f"start + {length}"))))
+             .union(_repeated_parts(many, length, scratch)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

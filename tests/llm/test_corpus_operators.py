@@ -125,6 +125,16 @@ def test_repeated_windows_by_brute_force(docs, nothing, monkeypatch, most_runs):
     assert repeated_passages.mark_repeats(nothing).count() == 0
 
 
+def test_common_passage_is_not_taken_apart_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_RUNS", 1)
+    passage, rows, save = words(5, 60), [], repeated_passages.Scratch.save
+    texts = [f"{words(100 + i, 60)} {passage} {words(200 + i, 60)}" for i in range(60)]
+    n_runs = sum(len(list(repeated_passages.window_runs(t.encode(), 200))) for t in texts)
+    monkeypatch.setattr(repeated_passages.Scratch, "save", lambda self, df: rows.append((t := save(self, df)).count()) or t)
+    found = repeated_passages.mark_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {len(r.repeats) for r in found} == {1} and max(rows) <= n_runs
+
+
 def test_nearest_vectors_by_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=8).astype(np.float32).tolist()) for i in range(300)]
