@@ -23,7 +23,7 @@ SAMPLE_ROWS = 6_000
 # Features of fewer labelled documents than this say nothing about a class.
 LEAST_DOCS = 5
 # Distinct tokens whose hash a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 
 _TOKENS = re.compile(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+").findall
 _AGAIN = b"\x00again"

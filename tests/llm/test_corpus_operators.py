@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -169,6 +170,16 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert right >= 0.9
 
 
+def test_remembered_tokens_take_little_memory():
+    hashes = quality_classifier.TokenHashes()
+    tracemalloc.start()
+    for i in range(500_000):
+        hashes[b"token%d" % i]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     line = "Subscribe to our letter for more stories like this one about rivers and lakes every week"
     rows = [(2, f"{line} 12.\nshort line\nOwn words that no other text in here has at all."), (1, f"{line.upper()}!\nshort line"),
