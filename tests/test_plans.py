@@ -8,6 +8,7 @@ import re
 
 from dimweave.plans import activity, actors, box_scores, hits, matches
 from dimweave.sources.tables import read_in_stored_order
+from dimweave.streaming import jobs as stream_jobs
 
 
 def _plan(df) -> str:
@@ -47,7 +48,7 @@ def test_no_python_evaluation_in_jobs(spark, sf001):
         activity.web_events_quality_report_job(spark, sf001),
         activity.host_monthly_visitors_approx_job(spark, sf001),
         hits.sessionize_hits_batch_job(spark, sf001),
-        hits.late_hits_dropped_job(spark, sf001),
+        stream_jobs.late_hits_dropped_job(spark, sf001),
         matches.match_star_join_job(spark, sf001),
     ]
     for df in frames:
