@@ -1,11 +1,11 @@
 """Removal of passages that stand more than once, in one document or in several.
 
-The windows of LENGTH bytes that start at every byte are sorted only as far as
-those bytes, by radix passes over ever more of them.  Windows alone in their
-group leave after each pass; groups that remain after the last are exactly the
-repeated windows.  The first pass's digit is the window's anchor, the GRAM bytes
-in it that hash lowest: equal windows have it at the same place, and neighbouring
-windows mostly share theirs, so a run of about 85 windows travels as one row.
+Windows of LENGTH bytes start at every byte.  They are first grouped by their
+anchor, the GRAM bytes in them that hash lowest: equal windows have it at the same
+place, and neighbouring windows mostly share theirs, so a run of about 85 windows
+travels as one row.  Runs that stand elsewhere as a whole are repeated throughout.
+Other runs of a shared anchor are compared window by window in one task or, where
+there are very many, cut into ever smaller parts that Spark groups by their hashes.
 """
 
 from __future__ import annotations
