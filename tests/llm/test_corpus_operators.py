@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from dimweave.llm import (bpe_codec, license_notices, line_dedup, line_quality, near_duplicates, nearest_vectors,
                           packing, quality_classifier, repeated_passages, token_counts)
-from dimweave.llm.common import tokenizer_path
+from dimweave.llm.common import Scratch, tokenizer_path
 from dimweave.llm.cutting_stock import cutting_plan
+from dimweave.llm.links import linked_groups
 
 DOCS = "doc_id long, text string, n_words string, source string"  # n_words: a clashing further column
 
@@ -227,6 +228,32 @@ def test_lines_with_only_a_passage_in_common_are_not_compared_by_letters(spark,
     assert sum(compared) <= len(rows)
 
 
+def test_comparisons_grow_with_the_members_of_a_bucket(spark):
+    """300 records share a bucket; only 120 and 121 match, and a finer bucket tells them from the rest."""
+    n, compared = 300, []
+    members = spark.range(n).selectExpr("id", "0L AS key", "10L + id % 7 AS chars")
+
+    def confirm(pairs):
+        compared.append(pairs.count())
+        return pairs.where("a = 120 AND b = 121")
+
+    def further(ids):
+        return ids.join(members, "id").withColumn("key", F.explode(F.expr("array(0L, 1L + id DIV 2)")))
+
+    groups = linked_groups(members, ["chars"], lambda x, y: F.lit(True), confirm, further, Scratch(spark, "test-links"))
+    assert [tuple(r) for r in groups.select("id", "component").collect()] == [(121, 120)]
+    assert sum(compared) <= 4 * n
+
+
+def test_lines_around_a_common_passage(spark):
+    """Many lines hold one passage; two of them are also alike in the rest."""
+    passage = words(5, 30).rstrip(".")
+    rows = [(i, f"{words(300 + i, 12).rstrip('.')} {passage} {words(400 + i, 12)}") for i in range(80)]
+    rows.append((80, rows[41][1].replace(words(441, 12)[:9], "changed")))
+    got = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(80, 0)]
+
+
 def test_repeated_lines_of_few_words(spark):
     chinese, thai = "版权所有未经许可不得转载本网站的任何内容或图片", "สงวนลิขสิทธิ์ห้ามทำซ้ำเนื้อหาส่วนใดส่วนหนึ่งของเว็บไซต์นี้"
     rows = [(1, f"{chinese}\n{thai}\nAll rights reserved.\nRead on\n目录"),
